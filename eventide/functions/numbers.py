@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import BooleanType
 
 # Magnitudes below this are tested by trial division inside generated code; the
 # divisor array then holds at most about 23,000 odd numbers.
@@ -55,7 +56,7 @@ def is_prime_int(n: int) -> bool:
     return True
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def is_prime_udf(values: pd.Series) -> pd.Series:
     """Arrow-batched primality for magnitudes beyond the native limit."""
     return values.map(lambda v: None if pd.isna(v) else is_prime_int(int(v))).astype("boolean")
