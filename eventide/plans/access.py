@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.operators import accesslog as A
 from eventide.operators.geo import geoip_enrich
 from eventide.operators.relational import change_from_previous, group_count
-from eventide.session import prepare, work_dir
+from eventide.session import prepare, ship_code, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import append_files, for_each_batch, run_available
@@ -220,6 +220,7 @@ SELECT split_part(line, ' ', 1) AS token, count(*) AS n FROM access_lines GROUP
 def access_pattern_extract(spark: SparkSession, data_dir: str,
                            pattern: str = A.DEFAULT_EXTRACT_PATTERN) -> DataFrame:
     """Client, method, path and query string of each raw line, by one pattern."""
+    ship_code(spark)
     lines = _lines(spark, data_dir).select("line")
     return A.pattern_extract(lines, "line", pattern, ["client", "method", "path", "query"])
 

@@ -65,3 +65,27 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/eventide/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (what ``--py-files`` does).
+
+    Jobs with Arrow-batched Python steps call this first. When the package is
+    already installed on the executors nothing needs shipping; otherwise the
+    package is zipped once per application and added to the context.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get("spark.eventide.codeShipped", "false") == "true" or getattr(sc, "_eventide_shipped", False):
+        return
+    import os
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="eventide-code-"), "eventide.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("eventide", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    sc._eventide_shipped = True
