@@ -33,3 +33,25 @@ def next_row(df: DataFrame, group: Sequence[str], order: str, cols: Sequence[str
     out = joined.select(*df.columns, *[F.when(last, F.col(f"__nf.{c}")).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
                                        for c in take])
     return out
+
+
+def last_before(df: DataFrame, group: Sequence[str], order: str, col: str, name: str,
+                block: int = BLOCK_ROWS) -> DataFrame:
+    """Add the last non-null ``col`` among rows strictly before each row in its group.
+
+    Same blocking as :func:`next_row`: an exclusive running ``last`` inside each
+    block of ``block`` order values, and for the first rows of a block the last
+    non-null value of the earlier blocks, carried by a small per-block table.
+    """
+    blk = F.floor(F.col(order) / block).cast("bigint")
+    with_blk = df.withColumn("__blk", blk)
+    w_in = Window.partitionBy(*group, "__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = with_blk.withColumn("__in", F.last(col, ignorenulls=True).over(w_in))
+    per_blk = (with_blk.where(F.col(col).isNotNull()).groupBy(*group, "__blk")
+               .agg(F.max_by(col, order).alias("__blast")))
+    w_blk = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = with_blk.select(*group, "__blk").distinct()
+    all_prev = (blocks.join(per_blk, [*group, "__blk"], "left")
+                .select(*group, "__blk", F.last("__blast", ignorenulls=True).over(w_blk).alias("__prev")))
+    joined = inner.join(all_prev, [*group, "__blk"], "left")
+    return joined.withColumn(name, F.coalesce("__in", "__prev")).drop("__blk", "__in", "__prev")

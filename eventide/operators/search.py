@@ -68,6 +68,10 @@ def bool_query(must: Sequence[Column] = (), should: Sequence[Column] = (), must_
     return cond
 
 
+def _equals(term: str):
+    return lambda x: x == F.lit(term)
+
+
 def term_doc_counts(docs: DataFrame, field: str) -> DataFrame:
     """Documents holding each analysed term (each document counted once per term)."""
     terms = docs.select(F.explode(F.array_distinct(analyze(field))).alias("term"))
@@ -94,7 +98,7 @@ def bm25_rank(docs: DataFrame, id_col: str, field: str, text: str, size: int = 1
     score = F.lit(0.0)
     matched = F.lit(False)
     for i, t in enumerate(terms):
-        tf = F.size(F.filter("tok", lambda x, t=t: x == t)).cast("double")
+        tf = F.size(F.filter("tok", _equals(t))).cast("double")
         df_t = F.col(f"df{i}")
         idf = F.log(1 + (F.col("N") - df_t + 0.5) / (df_t + 0.5))
         norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * length / F.col("avg_len"))
