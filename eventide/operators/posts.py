@@ -19,16 +19,18 @@ def decode_posts(records: DataFrame, objects_only: bool = True) -> DataFrame:
     """Post rows from ``posts`` records: coordinates, record time and the post fields.
 
     With ``objects_only`` values that are not JSON objects are dropped; otherwise
-    they stay with null fields (as long as the value itself is not null).
+    they stay with null fields (as long as the value itself is not null). Record
+    coordinates (partition, offset, timestamp) are carried when the input has them.
     """
     rec = records.where((F.col("topic") == "posts") & F.col("value").isNotNull())
+    coords = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
     text = utf8("value")
     obj = is_json_object(text)
     if objects_only:
         rec = rec.where(obj)
     data = F.when(obj, F.from_json(text, POST_SCHEMA))
-    out = rec.select("partition", "offset", "timestamp", data.alias("d"))
-    return out.select("partition", "offset", "timestamp",
+    out = rec.select(*coords, data.alias("d"))
+    return out.select(*coords,
                       F.col("d.id").alias("id"), F.col("d.created_at").alias("created_at"),
                       parse_iso_instant("d.created_at").alias("created_ts"),
                       F.col("d.content").alias("content"), F.col("d.language").alias("language"),

@@ -279,3 +279,133 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     finish(scored.withColumnRenamed("content", "text").writeStream.format("parquet").option("path", f"{out}/index")
            .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     return spark.read.parquet(f"{out}/index").select("id_str", "created_at", "text", "prediction")
+
+
+# ---------------------------------------------------------------- feature stages on their own
+
+
+def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training content lower-cased and split at each white-space character (MLlib Tokenizer)."""
+    from pyspark.ml.feature import Tokenizer
+    docs = _training(spark, data_dir).where(F.col("content").isNotNull()).select("id", "content")
+    return Tokenizer(inputCol="content", outputCol="tokens").transform(docs).select("id", "tokens")
+
+
+TOKENIZE_WHITESPACE_SQL = r"""
+SELECT id, CASE WHEN regexp_full_match(lower(content), '[ \t\n\x0B\f\r]+') THEN CAST([] AS VARCHAR[])
+                ELSE regexp_split_to_array(regexp_replace(lower(content), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END AS tokens
+FROM training_posts WHERE content IS NOT NULL"""
+
+
+def tokenize_regex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training content lower-cased and split at non-word characters, empty tokens dropped."""
+    from pyspark.ml.feature import RegexTokenizer
+    docs = _training(spark, data_dir).where(F.col("content").isNotNull()).select("id", "content")
+    tok = RegexTokenizer(inputCol="content", outputCol="tokens", pattern="\\W", gaps=True, minTokenLength=1)
+    return tok.transform(docs).select("id", "tokens")
+
+
+TOKENIZE_REGEX_SQL = r"""
+SELECT id, list_filter(regexp_split_to_array(lower(content), '[^a-zA-Z0-9_]'), lambda t: t <> '') AS tokens
+FROM training_posts WHERE content IS NOT NULL"""
+
+
+def remove_stop_words(spark: SparkSession, data_dir: str, language: str = "italian") -> DataFrame:
+    """Regex tokens of training content without the language's stop words; order and repeats stay."""
+    from pyspark.ml.feature import StopWordsRemover
+    toks = tokenize_regex(spark, data_dir)
+    stops = StopWordsRemover.loadDefaultStopWords(language)
+    return StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stops).transform(toks).select(
+        "id", F.col("kept").alias("tokens"))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Container samples' numeric columns assembled into one feature vector (rows with nulls skipped)."""
+    from pyspark.ml.feature import VectorAssembler
+    m = _metrics_rows(spark, data_dir)
+    cols = ["cpu_pct", "mem_bytes", "net_in_bytes", "net_out_bytes"]
+    v = VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="skip").transform(m)
+    return v.select("container_name", "sampled_at", vector_to_array("features").alias("features"))
+
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT container_name, sampled_at, [cpu_pct, CAST(mem_bytes AS DOUBLE), CAST(net_in_bytes AS DOUBLE), CAST(net_out_bytes AS DOUBLE)] AS features
+FROM container_metrics WHERE cpu_pct IS NOT NULL"""
+
+
+def _metrics_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, data_dir, "container_metrics")
+
+
+def logistic_regression(spark: SparkSession, data_dir: str, reg: float = 0.01, l1: float = 0.5) -> DataFrame:
+    """Elastic-net logistic regression of the positive flag on the other annotation flags.
+
+    Returns the coefficients per flag, the intercept and training accuracy.
+    """
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    flags = ["subjective", "negative", "ironic", "lpositive", "lnegative", "top"]
+    rows = _training(spark, data_dir).where(F.col("positive").isin(0, 1))
+    for c in flags:
+        rows = rows.where(F.col(c).isNotNull())
+    data = VectorAssembler(inputCols=flags, outputCol="features").transform(
+        rows.withColumn("label", F.col("positive").cast("double")))
+    model = LogisticRegression(maxIter=100, regParam=reg, elasticNetParam=l1).fit(data)
+    acc = model.transform(data).agg(M.accuracy(data, "label")).first()[0]
+    names = flags + ["intercept", "train_accuracy"]
+    values = [float(x) for x in model.coefficients] + [float(model.intercept), float(acc)]
+    return spark.createDataFrame(list(zip(names, values)), "name string, value double")
+
+
+def eval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy at 0.5 and area under ROC of the fixed length score, by MLlib's evaluators."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+    rows = _labelled(spark, data_dir).select(
+        F.col("positive").cast("double").alias("label"),
+        (F.length("content") / (F.length("content") + 1000.0)).alias("score"))
+    rows = rows.withColumn("prediction", (F.col("score") >= 0.5).cast("double"))
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(rows)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderROC", numBins=0).evaluate(rows)
+    return spark.createDataFrame([(float(acc), float(auc))], "accuracy double, auc double")
+
+
+def stream_top_words(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """The most frequent words of post content on the topic stream (running counts, complete mode)."""
+    from eventide.streaming.runner import complete_to_files, read_latest_batch
+    prepare(spark)
+    out = out_dir or work_dir(spark, "top-words")
+    posts = decode_posts(stream_table(spark, data_dir, "topic_records"))
+    words = posts.select(F.explode(word_tokens("content")).alias("word"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
+    from eventide.operators.relational import top_ranked
+    return top_ranked(read_latest_batch(spark, f"{out}/result"), k, [F.col("n").desc(), F.col("word")]).select(
+        "rank", "word", "n")
+
+
+STREAM_TOP_WORDS_SQL = """
+WITH raw AS (SELECT decode(value) AS v FROM topic_records WHERE topic = 'posts' AND value IS NOT NULL),
+o AS (SELECT json_extract_string(v, '$.content') AS content FROM raw WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+w AS (SELECT unnest(regexp_split_to_array(lower(content), '[^a-zA-Z0-9_]+')) AS word FROM o WHERE content IS NOT NULL),
+c AS (SELECT word, count(*) AS n FROM w WHERE word <> '' GROUP BY word)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c ORDER BY n DESC, word LIMIT 20"""
+
+
+def feed_sentiment_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: captured feed lines to post records on a topic, a stream that decodes and scores
+    them with the trained sentiment model into the post index, then posts per hour and prediction."""
+    from eventide.plans.postindex import feed_capture_extract
+    prepare(spark)
+    out = work_dir(spark, "feed-sentiment")
+    feed_capture_extract(spark, data_dir, out_dir=f"{out}/feed")
+    model = M.tfidf_logistic_pipeline().fit(eligible_training(spark, data_dir))
+    topic_schema = spark.read.parquet(f"{out}/feed/topic").schema
+    rec = spark.readStream.schema(topic_schema).parquet(f"{out}/feed/topic")
+    posts = decode_posts(rec, objects_only=True).select("id", F.col("created_ts").alias("created_at"), "content")
+    scored = _score_nullable(model, posts, "content", ["id", "created_at", "content"])
+    finish(scored.writeStream.format("parquet").option("path", f"{out}/index")
+           .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    idx = spark.read.parquet(f"{out}/index").where(F.col("created_at").isNotNull())
+    return idx.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "prediction").agg(
+        F.count(F.lit(1)).alias("n_posts"))
