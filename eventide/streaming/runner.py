@@ -67,3 +67,9 @@ def read_latest_batch(spark, path: str) -> DataFrame:
     ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
            if st.getPath().getName().startswith("batch=")]
     return spark.read.parquet(f"{path}/batch={max(ids)}")
+
+
+def for_each_row(stream: DataFrame, writer, checkpoint: str) -> StreamingQuery:
+    """Executor-side row sink: ``writer`` has ``open(partition_id, epoch_id)``, ``process(row)``
+    and ``close(error)``; it should batch its own writes (never connect per row)."""
+    return run_available(stream.writeStream.foreach(writer), checkpoint)
