@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from eventide.functions.jsonx import is_json_object, utf8
 from eventide.functions.text import TERM_PATTERN
@@ -183,17 +183,15 @@ def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern = f"(?<![\\p{{L}}\\p{{N}}])(?:{alternation})(?![\\p{{L}}\\p{{N}}])"
     marked = F.regexp_replace("content", pattern, "\u0001$0\u0002")
     pieces = F.split(marked, "\u0001", -1)
-    # piece 0 is plain text; each later piece is "<match>\u0002<text up to the next match>"
-    with_pieces = posts.select("partition", "offset", pieces.alias("pc"))
-    spans = with_pieces.select("partition", "offset", F.posexplode("pc").alias("i", "piece")).where("i > 0")
-    spans = spans.select("partition", "offset", "i", F.split("piece", "\u0002", 2).alias("mp"))
-    spans = spans.select("partition", "offset", "i", F.col("mp")[0].alias("chunk"),
+    # piece 0 is plain text; each later piece is the match, a \u0002 marker, then text up to the next match
+    with_pieces = posts.select("partition", "offset", pieces.alias("pc")).withColumn("head", F.length(F.col("pc")[0]))
+    spans = with_pieces.select("partition", "offset", "head", F.posexplode("pc").alias("i", "piece")).where("i > 0")
+    spans = spans.select("partition", "offset", "head", "i", F.split("piece", "\u0002", 2).alias("mp"))
+    spans = spans.select("partition", "offset", "head", "i", F.col("mp")[0].alias("chunk"),
                          F.length(F.col("mp")[0]).alias("mlen"), F.length(F.col("mp")[1]).alias("rlen"))
-    lens = with_pieces.select("partition", "offset", F.length(F.col("pc")[0]).alias("head"))
-    from pyspark.sql import Window
+    # offsets: text before the first match, plus every earlier match and the text after it
     w = Window.partitionBy("partition", "offset").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("before", F.coalesce(F.sum(F.col("mlen") + F.col("rlen")).over(w), F.lit(0)))
-    spans = spans.join(lens, ["partition", "offset"])
     label_df = checked_broadcast(spark.createDataFrame(sorted(labels.items()), "chunk string, label string"))
     out = spans.select("partition", "offset", (F.col("head") + F.col("before")).cast("int").alias("begin"),
                        (F.col("head") + F.col("before") + F.col("mlen")).cast("int").alias("end"), "chunk")

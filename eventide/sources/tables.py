@@ -19,8 +19,13 @@ def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
     return read_table(spark, data_dir, name).schema
 
 
+# Files per micro-batch when a table is read as a stream; bounds each batch's size
+# (and what a ``foreachBatch`` writer holds) however large the landed table is.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files of one table with its declared schema.
 
     A file stream needs a folder, so the table's folder is read with a glob that
