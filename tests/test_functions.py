@@ -104,3 +104,25 @@ def test_blocked_order_helpers_cross_blocks(spark):
     df2 = df.withColumn("t", F.when(F.col("n") == 0, "A").when(F.col("n") == 5, "B"))
     last = {r.n: r.prev for r in last_before(df2, ["g"], "n", "t", "prev", block=2).collect()}
     assert last == {0: None, 1: "A", 2: "A", 3: "A", 4: "A", 5: "A", 6: "B", 7: "B", 8: "B"}
+
+
+def test_access_log_parse_cases(spark):
+    from eventide.operators.accesslog import parse_access_log
+    # made-up log lines for the test, one per format plus broken ones
+    rows = [
+        ("/var/log/httpd/access_log", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0100] "GET /a?x=1 HTTP/1.1" 200 12'),
+        ("/var/log/nginx/access.log", '::1 - bob [01/Mar/2024:00:00:02 +0000] "POST /b HTTP/1.1" 404 - "-" "ua \\"q\\" 1"'),
+        ("/var/log/httpd/combinedio_log", '1.2.3.4 - - [01/Mar/2024:00:00:03 +0000] "GET / HTTP/1.1" 200 5 "r" "a" 7 9'),
+        ("/var/log/httpd/access_log", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0000] "GET /a HTTP/1.1" 200'),
+        ("/var/log/nginx/access.log", ""),
+        ("/var/log/other", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0000] "GET /a HTTP/1.1" 200 1'),
+        ("/var/log/httpd/access_log", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0000] "BREW" 200 1'),
+    ]
+    df = spark.createDataFrame(rows, "source_path string, line string")
+    got = parse_access_log(df).collect()
+    assert [r.ok for r in got] == [True, True, True, False, False, False, True]
+    assert got[0].ts == dt.datetime(2024, 2, 29, 23, 0, 1) and got[0].path == "/a?x=1" and got[0].bytes == 12
+    assert got[1].user == "bob" and got[1].bytes is None and got[1].referer is None and got[1].agent == 'ua \\"q\\" 1'
+    assert (got[2].bytes_in, got[2].bytes_out, got[2].referer) == (7, 9, "r")
+    assert got[3].client is None and got[3].status is None
+    assert got[6].method is None and got[6].status == 200
