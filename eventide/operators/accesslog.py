@@ -32,34 +32,46 @@ PARSED_FIELDS = ["client", "ident", "user", "ts", "method", "path", "protocol",
                  "referer", "agent", "bytes_in", "bytes_out"]
 
 
+# Groups per format: client ident user time request status bytes [referer agent [in out]].
+GROUP_COUNT = {"common": 7, "combined": 9, "combinedio": 11}
+# Joins the groups of one match; a line holding it is read group by group instead.
+_SEP = "\u0001"
+
+
 def _dash_null(c: Column) -> Column:
     return F.when(c != "-", c)
 
 
-def _fields(line: Column, fmt: str) -> tuple[Column, Column]:
-    rx = PATTERNS[fmt]
+def _groups(line: Column, fmt: str) -> Column:
+    """All groups of a whole-line match as an array, or null when the line does not match.
+
+    One ``regexp_replace`` rewrites the matched line as its groups joined by a
+    control character, so a line is matched twice (test and rewrite) instead of
+    once per group; a line that already holds that character is read group by group.
+    """
+    rx, n = PATTERNS[fmt], GROUP_COUNT[fmt]
+    joined = F.split(F.regexp_replace(line, rx, _SEP.join(f"${i}" for i in range(1, n + 1))), _SEP, -1)
+    one_by_one = F.array(*[F.regexp_extract(line, rx, i) for i in range(1, n + 1)])
+    return F.when(line.rlike(rx), F.when(line.contains(_SEP), one_by_one).otherwise(joined))
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, rx, i)
 
-    request = F.split(g(5), " ", -1)
+def _fields(g: Column, fmt: str) -> Column:
+    """Typed fields from a format's group array (null array gives null fields)."""
+    request = F.split(g[4], " ", -1)
     three = F.size(request) == 3
-    ts = F.try_to_timestamp(g(4), F.lit(LOG_TIME_FORMAT))
     has_agent = fmt != "common"
     has_io = fmt == "combinedio"
-    fields = F.struct(
-        g(1).alias("client"), _dash_null(g(2)).alias("ident"), _dash_null(g(3)).alias("user"),
-        ts.alias("ts"),
+    return F.struct(
+        g[0].alias("client"), _dash_null(g[1]).alias("ident"), _dash_null(g[2]).alias("user"),
+        F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)).alias("ts"),
         F.when(three, request[0]).alias("method"), F.when(three, request[1]).alias("path"),
         F.when(three, request[2]).alias("protocol"),
-        g(6).try_cast("int").alias("status"), _dash_null(g(7)).try_cast("bigint").alias("bytes"),
-        (_dash_null(g(8)) if has_agent else F.lit(None).cast("string")).alias("referer"),
-        (_dash_null(g(9)) if has_agent else F.lit(None).cast("string")).alias("agent"),
-        (g(10).try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_in"),
-        (g(11).try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_out"),
+        g[5].try_cast("int").alias("status"), _dash_null(g[6]).try_cast("bigint").alias("bytes"),
+        (_dash_null(g[7]) if has_agent else F.lit(None).cast("string")).alias("referer"),
+        (_dash_null(g[8]) if has_agent else F.lit(None).cast("string")).alias("agent"),
+        (g[9].try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_in"),
+        (g[10].try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_out"),
     )
-    ok = line.rlike(rx) & ts.isNotNull()
-    return ok, fields
 
 
 def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_path",
@@ -73,15 +85,19 @@ def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_pa
     """
     formats = formats or FORMAT_BY_SOURCE
     ln, src = F.col(line), F.col(source)
-    ok_expr: Column = F.lit(False)
-    fields_expr: Column | None = None
+    groups: Column = F.lit(None).cast("array<string>")
+    for path, fmt in formats.items():
+        groups = F.when(src == path, _groups(ln, fmt)).otherwise(groups)
+    fields: Column = F.lit(None)
+    for path, fmt in formats.items():
+        fields = F.when(F.col("__fmt") == fmt, _fields(F.col("__g"), fmt)).otherwise(fields)
+    fmt_col = F.lit(None).cast("string")
     for path, fmt in formats.items():
-        ok, fields = _fields(ln, fmt)
-        ok_expr = F.when(src == path, ok).otherwise(ok_expr)
-        fields_expr = F.when(src == path, fields) if fields_expr is None else fields_expr.when(src == path, fields)
-    out = df.withColumn("ok", F.coalesce(ok_expr, F.lit(False)))
-    out = out.withColumn("__f", F.when(F.col("ok"), fields_expr))
-    return out.select(*[c for c in df.columns], "ok", *[F.col(f"__f.{f}").alias(f) for f in PARSED_FIELDS])
+        fmt_col = F.when(src == path, F.lit(fmt)).otherwise(fmt_col)
+    staged = df.withColumn("__g", groups).withColumn("__fmt", fmt_col)
+    parsed = staged.withColumn("__f", F.when(F.col("__g").isNotNull(), fields))
+    parsed = parsed.withColumn("ok", F.coalesce(F.col("__f.ts").isNotNull(), F.lit(False)))
+    return parsed.select(*df.columns, "ok", *[F.when(F.col("ok"), F.col(f"__f.{f}")).alias(f) for f in PARSED_FIELDS])
 
 
 def event_envelope(df: DataFrame, event_type: str = "nginx", message: str = "line",
