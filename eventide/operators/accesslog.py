@@ -43,7 +43,8 @@ def _dash_null(c: Column) -> Column:
 
 
 def _groups(line: Column, fmt: str) -> Column:
-    """All groups of a whole-line match as an array, or null when the line does not match.
+    """All groups of a whole-line match as an 11-slot array (missing fields null), or null
+    when the line does not match.
 
     One ``regexp_replace`` rewrites the matched line as its groups joined by a
     control character, so a line is matched twice (test and rewrite) instead of
@@ -52,26 +53,8 @@ def _groups(line: Column, fmt: str) -> Column:
     rx, n = PATTERNS[fmt], GROUP_COUNT[fmt]
     joined = F.split(F.regexp_replace(line, rx, _SEP.join(f"${i}" for i in range(1, n + 1))), _SEP, -1)
     one_by_one = F.array(*[F.regexp_extract(line, rx, i) for i in range(1, n + 1)])
-    return F.when(line.rlike(rx), F.when(line.contains(_SEP), one_by_one).otherwise(joined))
-
-
-def _fields(g: Column, fmt: str) -> Column:
-    """Typed fields from a format's group array (null array gives null fields)."""
-    request = F.split(g[4], " ", -1)
-    three = F.size(request) == 3
-    has_agent = fmt != "common"
-    has_io = fmt == "combinedio"
-    return F.struct(
-        g[0].alias("client"), _dash_null(g[1]).alias("ident"), _dash_null(g[2]).alias("user"),
-        F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)).alias("ts"),
-        F.when(three, request[0]).alias("method"), F.when(three, request[1]).alias("path"),
-        F.when(three, request[2]).alias("protocol"),
-        g[5].try_cast("int").alias("status"), _dash_null(g[6]).try_cast("bigint").alias("bytes"),
-        (_dash_null(g[7]) if has_agent else F.lit(None).cast("string")).alias("referer"),
-        (_dash_null(g[8]) if has_agent else F.lit(None).cast("string")).alias("agent"),
-        (g[9].try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_in"),
-        (g[10].try_cast("bigint") if has_io else F.lit(None).cast("bigint")).alias("bytes_out"),
-    )
+    pad = F.array_repeat(F.lit(None).cast("string"), 11 - n)
+    return F.when(line.rlike(rx), F.concat(F.when(line.contains(_SEP), one_by_one).otherwise(joined), pad))
 
 
 def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_path",
@@ -82,22 +65,32 @@ def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_pa
     full; other rows keep the line with every parsed field null. ``-`` gives null
     for ident, user, bytes, referer and agent; the request splits into method,
     path and protocol only when it has exactly three space-separated parts.
+
+    Every format fills the same group layout, so the typed fields are derived once
+    from one array column; the match runs in its own projection and is not
+    repeated per field.
     """
     formats = formats or FORMAT_BY_SOURCE
     ln, src = F.col(line), F.col(source)
     groups: Column = F.lit(None).cast("array<string>")
     for path, fmt in formats.items():
         groups = F.when(src == path, _groups(ln, fmt)).otherwise(groups)
-    fields: Column = F.lit(None)
-    for path, fmt in formats.items():
-        fields = F.when(F.col("__fmt") == fmt, _fields(F.col("__g"), fmt)).otherwise(fields)
-    fmt_col = F.lit(None).cast("string")
-    for path, fmt in formats.items():
-        fmt_col = F.when(src == path, F.lit(fmt)).otherwise(fmt_col)
-    staged = df.withColumn("__g", groups).withColumn("__fmt", fmt_col)
-    parsed = staged.withColumn("__f", F.when(F.col("__g").isNotNull(), fields))
-    parsed = parsed.withColumn("ok", F.coalesce(F.col("__f.ts").isNotNull(), F.lit(False)))
-    return parsed.select(*df.columns, "ok", *[F.when(F.col("ok"), F.col(f"__f.{f}")).alias(f) for f in PARSED_FIELDS])
+    staged = df.withColumn("__g", groups)
+    g = F.col("__g")
+    staged = staged.withColumn("__ts", F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)))
+    staged = staged.withColumn("ok", g.isNotNull() & F.col("__ts").isNotNull())
+    ok = F.col("ok")
+    request = F.split(g[4], " ", -1)
+    three = ok & (F.size(request) == 3)
+    fields = {
+        "client": g[0], "ident": _dash_null(g[1]), "user": _dash_null(g[2]), "ts": F.col("__ts"),
+        "method": F.when(three, request[0]), "path": F.when(three, request[1]),
+        "protocol": F.when(three, request[2]),
+        "status": g[5].try_cast("int"), "bytes": _dash_null(g[6]).try_cast("bigint"),
+        "referer": _dash_null(g[7]), "agent": _dash_null(g[8]),
+        "bytes_in": g[9].try_cast("bigint"), "bytes_out": g[10].try_cast("bigint"),
+    }
+    return staged.select(*df.columns, "ok", *[F.when(ok, fields[f]).alias(f) for f in PARSED_FIELDS])
 
 
 def event_envelope(df: DataFrame, event_type: str = "nginx", message: str = "line",
