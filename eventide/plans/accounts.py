@@ -71,6 +71,19 @@ accounts AS (
   FROM pick
 )"""
 
+ACCOUNT_LOAD_REPORT_SQL = f"""WITH {ACCOUNTS_CTE},
+all_acts AS (
+  SELECT file_id, line_no, kind, json_extract_string(line, '$.' || kind || '._id') AS doc_id,
+         CASE WHEN next_line IS NOT NULL AND next_kind IS NULL AND json_valid(next_line)
+              THEN json_type(next_line) = 'OBJECT' ELSE false END AS has_doc
+  FROM n WHERE kind IS NOT NULL
+),
+firsts AS (SELECT doc_id, min([file_id, line_no]) AS f FROM all_acts WHERE has_doc GROUP BY doc_id)
+SELECT count(DISTINCT CASE WHEN has_doc THEN doc_id END) AS n_docs,
+       count(*) FILTER (WHERE NOT has_doc OR (kind = 'create' AND [file_id, line_no] > f)) AS n_failed_actions,
+       count(*) AS n_actions
+FROM all_acts LEFT JOIN firsts USING (doc_id)"""
+
 ACCOUNT_BULK_LOAD_SQL = f"WITH {ACCOUNTS_CTE}\nSELECT * FROM accounts"
 
 DEFAULT_IDS = ("0", "1", "7", "42", "250", "no-such-id", "7")

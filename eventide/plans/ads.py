@@ -135,6 +135,12 @@ SELECT ad_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, n FROM
 WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(event_ts) - INTERVAL 30 MINUTE FROM ad_events WHERE event_kind = 'impression')"""
 
 
+AD_LATE_REPORT_SQL = """
+WITH ev AS (SELECT *, max(event_ts) OVER (ORDER BY received_at, value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+            FROM ad_events WHERE event_kind = 'impression')
+SELECT count(*) AS n_dropped FROM ev WHERE mb IS NOT NULL AND event_ts < mb - INTERVAL 30 MINUTE"""
+
+
 def ad_tumbling_count(spark: SparkSession, data_dir: str, size: str = "10 minutes",
                       out_dir: str | None = None) -> DataFrame:
     """Running impressions per ad in 10-minute windows from a stream, no watermark (complete mode)."""

@@ -96,6 +96,17 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
                                                            "followers")
 
 
+def _join_inner_sql() -> str:
+    from eventide.plans.profiles import PROFILES_CTE
+    from eventide.plans.topics import POSTS_CTE
+    return f"""WITH {POSTS_CTE}, {PROFILES_CTE}
+SELECT p."partition", p."offset", p.id, split_part(p.account, '@', 1) AS account, f.display_name, f.followers
+FROM posts p JOIN profiles f ON split_part(p.account, '@', 1) = f.account"""
+
+
+JOIN_INNER_SQL = _join_inner_sql()
+
+
 def join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and tweets per account side by side, accounts on either side (full outer join)."""
     rec = _t(spark, data_dir, "topic_records")
@@ -129,6 +140,16 @@ def observed_counters(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n_lines bigint, n_ok bigint, total_bytes bigint")
 
 
+def _observed_sql() -> str:
+    from eventide.plans.access import PARSE_CTE
+    return f"""WITH {PARSE_CTE}
+SELECT count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_ok, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
+FROM parsed"""
+
+
+OBSERVED_COUNTERS_SQL = _observed_sql()
+
+
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container samples in total order by time then container (range-partitioned sort)."""
     return _t(spark, data_dir, "container_metrics").orderBy("sampled_at", "container_name", "host")
@@ -200,6 +221,12 @@ def parse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", B.parse_vector(F.col("value")).alias("vector"))
 
 
+PARSE_VECTORS_SQL = r"""
+SELECT line_id, list_transform(list_filter(regexp_split_to_array(trim(value), '\s+'), lambda p: p <> ''),
+                               lambda p: TRY_CAST(p AS DOUBLE)) AS vector
+FROM number_lines"""
+
+
 def split_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per space-separated token of each line, carrying the record's coordinates."""
     rec = _t(spark, data_dir, "topic_records").where(F.col("topic") == "lines")

@@ -119,6 +119,20 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float
     return out
 
 
+KMEANS_STEP_SQL = """
+WITH pts AS (SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+             WHERE embedding IS NOT NULL AND list_bool_and(list_transform(embedding, lambda x: x IS NOT NULL))),
+c AS (SELECT CAST(row_number() OVER (ORDER BY vec_id) - 1 AS INTEGER) AS centre, v FROM (SELECT * FROM pts ORDER BY vec_id LIMIT 10)),
+d AS (SELECT p.vec_id, p.v, c.centre,
+             list_sum(list_transform(list_zip(p.v, c.v), lambda z: (z[1] - z[2]) * (z[1] - z[2]))) AS dist FROM pts p, c),
+a AS (SELECT vec_id, any_value(v) AS v, arg_min(centre, [dist, centre]) AS centre FROM d GROUP BY vec_id),
+e AS (SELECT centre, i, avg(v[i]) AS m FROM a, range(1, len(v) + 1) t(i) GROUP BY centre, i),
+n AS (SELECT centre, count(*) AS n_points FROM a GROUP BY centre),
+m AS (SELECT centre, list(m ORDER BY i) AS mean FROM e GROUP BY centre)
+SELECT c.centre, coalesce(n.n_points, 0) AS n_points, coalesce(m.mean, c.v) AS vector
+FROM c LEFT JOIN n ON c.centre = n.centre LEFT JOIN m ON c.centre = m.centre"""
+
+
 # ---------------------------------------------------------------- text features
 
 
@@ -370,6 +384,15 @@ def eval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(float(acc), float(auc))], "accuracy double, auc double")
 
 
+EVAL_METRICS_SQL = """
+WITH r AS (SELECT CAST(positive AS DOUBLE) AS label, length(content) / (length(content) + 1000.0) AS s FROM training_posts
+           WHERE content IS NOT NULL AND positive IN (0, 1)),
+per AS (SELECT s, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS q FROM r GROUP BY s),
+c AS (SELECT p, q, coalesce(sum(q) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb FROM per)
+SELECT (SELECT avg(CASE WHEN (s >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) FROM r) AS accuracy,
+       (SELECT sum(p * (nb + 0.5 * q)) FROM c) / ((SELECT sum(p) FROM per) * (SELECT sum(q) FROM per)) AS auc"""
+
+
 def stream_top_words(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
     """The most frequent words of post content on the topic stream (running counts, complete mode)."""
     from eventide.streaming.runner import complete_to_files, read_latest_batch

@@ -155,3 +155,17 @@ def prime_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     ship_code(spark)
     nums = numbers_of(read_table(spark, data_dir, "topic_records")).where(F.col("number") >= 2)
     return nums.mapInPandas(_factor_rows, "partition int, offset bigint, pos int, number bigint, factor bigint")
+
+
+PRIME_FACTORS_SQL = f"""WITH RECURSIVE {NUMBERS_CTE.strip()},
+s("partition", "offset", number, rem, d, factor) AS (
+  SELECT "partition", "offset", number, number, CAST(2 AS BIGINT), CAST(NULL AS BIGINT) FROM num_ok WHERE number >= 2
+  UNION ALL
+  SELECT "partition", "offset", number,
+         CASE WHEN d * d > rem THEN 1 WHEN rem % d = 0 THEN rem // d ELSE rem END,
+         CASE WHEN d * d > rem OR rem % d = 0 THEN d ELSE d + 1 END,
+         CASE WHEN d * d > rem THEN rem WHEN rem % d = 0 THEN d END
+  FROM s WHERE rem > 1
+)
+SELECT "partition", "offset", CAST(row_number() OVER (PARTITION BY "partition", "offset" ORDER BY factor) - 1 AS INTEGER) AS pos,
+       number, factor FROM s WHERE factor IS NOT NULL"""
