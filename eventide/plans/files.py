@@ -48,6 +48,17 @@ def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.schema_report(R.read_csv_inferred(spark, _accounts_csv(spark, data_dir)))
 
 
+def _accounts_text_sql() -> str:
+    from eventide.plans.accounts import ACCOUNTS_CTE
+    cols = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in
+                     ["doc_id", "account_number", "balance", "firstname", "lastname", "age", "gender", "address",
+                      "employer", "email", "city", "state"])
+    return f"WITH {ACCOUNTS_CTE}\nSELECT {cols} FROM accounts"
+
+
+SCAN_CSV_HEADER_SQL = _accounts_text_sql()
+
+
 def scan_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training posts as ';'-separated CSV read back with the declared nine-column schema."""
     prepare(spark)
@@ -71,6 +82,12 @@ def scan_json_nested(spark: SparkSession, data_dir: str, language: str = "it") -
     return R.read_json_nested(spark, out, f"language = '{language}'", "account.acct")
 
 
+SCAN_JSON_NESTED_SQL = """
+WITH raw AS (SELECT decode(value) AS v FROM topic_records WHERE topic = 'posts' AND value IS NOT NULL),
+o AS (SELECT v FROM raw WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+SELECT json_extract_string(v, '$.account.acct') AS acct FROM o WHERE json_extract_string(v, '$.language') = 'it'"""
+
+
 def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings written in LIBSVM format and read back as label and features."""
     prepare(spark)

@@ -114,3 +114,14 @@ def post_enrich_latest_profile(spark: SparkSession, data_dir: str, out_dir: str
 
     for_each_batch(rec, write, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/rows").select("partition", "offset", "id", "account", "display_name", "followers")
+
+
+def _enrich_sql() -> str:
+    from eventide.plans.topics import POSTS_CTE
+    return f"""WITH {POSTS_CTE}, {PROFILES_CTE}
+SELECT p."partition", p."offset", p.id, p.account, f.display_name, f.followers
+FROM posts p LEFT JOIN profiles f ON split_part(p.account, '@', 1) = f.account"""
+
+
+# With the whole topic in one micro-batch every post sees the final profiles.
+POST_ENRICH_LATEST_PROFILE_SQL = _enrich_sql()

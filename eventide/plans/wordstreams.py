@@ -70,6 +70,10 @@ def micro_batch_word_count(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/rows").select("batch_id", "word", "n")
 
 
+# A landed topic file is one micro-batch, numbered 0.
+MICRO_BATCH_WORD_COUNT_SQL = f"""WITH {LINES_CTE}
+SELECT CAST(0 AS BIGINT) AS batch_id, word, count(*) AS n FROM words GROUP BY word"""
+
 DEFAULT_SEEDS = (("hello", 1), ("world", 1))
 
 
@@ -147,7 +151,11 @@ def lines_batch_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_BATCH
         result.write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
 
     for_each_batch(words, write, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").drop("batch")
+
+
+LINES_BATCH_SQL_SQL = f"""WITH {LINES_CTE}
+SELECT word, count(*) AS n, CAST(0 AS BIGINT) AS batch_id FROM words GROUP BY word"""
 
 
 def topic_upper_pipe(spark: SparkSession, data_dir: str, topic: str = "lines-upper",
