@@ -10,7 +10,7 @@ from eventide.operators.relational import change_from_previous, group_count
 from eventide.session import prepare, ship_code, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import append_files, for_each_batch, run_available
+from eventide.streaming.runner import append_files, for_each_batch
 
 PARSED_COLUMNS = ["source_path", "line", "ok"] + A.PARSED_FIELDS
 

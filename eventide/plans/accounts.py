@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import search as S
-from eventide.operators.bulk import ACCOUNT_FIELDS, bulk_load, bulk_report
+from eventide.operators.bulk import bulk_load, bulk_report
 from eventide.operators.relational import top_ranked
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table
@@ -243,5 +243,3 @@ SELECT doc_id, sha256('s4lt' || email) AS email_hash,
        CASE WHEN firstname IS NOT NULL THEN substring(firstname, 1, 1) || '***' END AS firstname,
        CASE WHEN lastname IS NOT NULL THEN substring(lastname, 1, 1) || '***' END AS lastname,
        state, age, balance FROM accounts"""
-
-__all__ = ["ACCOUNT_FIELDS"]

@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.jsonx import utf8
 from eventide.functions.text import split_whitespace, word_tokens
 from eventide.operators import ml as M
 from eventide.operators.posts import decode_posts, decode_tweets, term_set

@@ -6,14 +6,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from eventide.functions.jsonx import is_json_object, utf8
-from eventide.functions.text import TERM_PATTERN
 from eventide.operators import posts as P
 from eventide.operators import search as S
 from eventide.operators.feed import extract_feed
 from eventide.operators.relational import checked_broadcast
 from eventide.session import prepare, work_dir
-from eventide.sinks.topics import publish_batch, read_published
+from eventide.sinks.topics import publish_batch
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import for_each_batch
 
