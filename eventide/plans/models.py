@@ -230,8 +230,13 @@ def _split_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_tfidf_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the TF-IDF logistic sentiment model on training rows, save, reload, and report accuracy per split."""
-    rows = eligible_training(spark, data_dir).persist()
+    """Fit the TF-IDF logistic sentiment model on training rows, save, reload, and report accuracy per split.
+
+    The rows are not cached here: the solver caches its own instances, and an
+    uncached input keeps the partition count that adaptive execution sized by bytes,
+    which matters for an iterative fit (one job per iteration).
+    """
+    rows = eligible_training(spark, data_dir)
     model = M.tfidf_logistic_pipeline().fit(rows.where(F.col("split") == "train"))
     path = model_dir or work_dir(spark, "tfidf-model")
     model.write().overwrite().save(path)
@@ -241,7 +246,7 @@ def sentiment_tfidf_train(spark: SparkSession, data_dir: str, model_dir: str | N
 
 def naive_bayes_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on 20 hashed features of filtered tokens; accuracy per split."""
-    rows = eligible_training(spark, data_dir).persist()
+    rows = eligible_training(spark, data_dir)
     stops = [r["term"] for r in _stop_it(spark, data_dir).collect()]
     model = M.naive_bayes_pipeline(stops).fit(rows.where(F.col("split") == "train"))
     return _split_accuracy(model.transform(rows))

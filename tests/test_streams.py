@@ -95,3 +95,25 @@ def test_stream_equals_batch_for_column_expressions(spark):
     out = spark.readStream.schema(schema).parquet(f"{base}/in").select(F.upper("line").alias("u"))
     append_files(out, f"{base}/out", f"{base}/cp")
     assert sorted(str(r.u) for r in spark.read.parquet(f"{base}/out").collect()) == ["", "A B", "None"]
+
+
+def test_stream_click_joins(spark):
+    from eventide.streaming.joins import click_after_join, click_within_join
+    base = work_dir(spark, "click-join")
+    t = dt.datetime(2024, 3, 1, 12, 0, 0)
+    imp_schema = "imp_ts timestamp, imp_value long, imp_user double, imp_ad double"
+    click_schema = "click_ts timestamp, click_value long, click_user double, click_ad double"
+    _land(spark, f"{base}/imps", [(t, 1, 7.0, 0.0), (t, 2, 8.0, 0.0)], imp_schema)
+    _land(spark, f"{base}/clicks", [(t + dt.timedelta(seconds=10), 10, 7.0, 0.0),
+                                    (t + dt.timedelta(seconds=11), 11, 7.0, 0.0),
+                                    (t + dt.timedelta(hours=2), 12, 7.0, 0.0)], click_schema)
+    imps = spark.readStream.schema(imp_schema).parquet(f"{base}/imps")
+    clicks = spark.readStream.schema(click_schema).parquet(f"{base}/clicks")
+    append_files(click_after_join(imps, clicks), f"{base}/after", f"{base}/cp_after")
+    got = sorted(r.click_value for r in spark.read.parquet(f"{base}/after").collect())
+    assert got == [11, 12]
+    imps = spark.readStream.schema(imp_schema).parquet(f"{base}/imps")
+    clicks = spark.readStream.schema(click_schema).parquet(f"{base}/clicks")
+    append_files(click_within_join(imps, clicks, how="inner"), f"{base}/within", f"{base}/cp_within")
+    got = sorted(r.click_value for r in spark.read.parquet(f"{base}/within").collect())
+    assert got == [10, 11]
