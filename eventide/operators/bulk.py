@@ -46,7 +46,7 @@ def bulk_actions(lines: DataFrame) -> DataFrame:
         doc_ok.alias("has_doc"))
 
 
-def bulk_load(lines: DataFrame) -> DataFrame:
+def bulk_load(lines: DataFrame, actions: DataFrame | None = None) -> DataFrame:
     """The index after applying all actions in file and line order.
 
     ``index`` stores or replaces, ``create`` stores only a new id. Ids are never
@@ -54,7 +54,7 @@ def bulk_load(lines: DataFrame) -> DataFrame:
     or of its first action when it has no ``index``; one aggregate per id finds
     both without sorting an id's actions in one place.
     """
-    acts = bulk_actions(lines).where("has_doc")
+    acts = (actions if actions is not None else bulk_actions(lines)).where("has_doc")
     order = F.struct("file_id", "line_no")
     per_id = acts.groupBy("doc_id").agg(
         F.min_by("doc", order).alias("first_doc"),
@@ -64,9 +64,9 @@ def bulk_load(lines: DataFrame) -> DataFrame:
                                    for f in ACCOUNT_FIELDS])
 
 
-def bulk_report(lines: DataFrame) -> DataFrame:
+def bulk_report(lines: DataFrame, actions: DataFrame | None = None) -> DataFrame:
     """Documents held and actions that failed (no valid document, or create of a known id)."""
-    acts = bulk_actions(lines)
+    acts = actions if actions is not None else bulk_actions(lines)
     order = F.struct("file_id", "line_no")
     first = acts.where("has_doc").groupBy("doc_id").agg(F.min(order).alias("first"))
     tagged = acts.join(first, "doc_id", "left")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import search as S
-from eventide.operators.bulk import bulk_load, bulk_report
+from eventide.operators.bulk import bulk_actions, bulk_load, bulk_report
 from eventide.operators.relational import top_ranked
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table
@@ -26,8 +26,10 @@ def account_bulk_load(spark: SparkSession, data_dir: str, index_dir: str | None
     prepare(spark)
     out = index_dir or work_dir(spark, "account-index")
     lines = read_table(spark, data_dir, "bulk_lines")
-    bulk_load(lines).write.mode("overwrite").parquet(f"{out}/docs")
-    bulk_report(lines).write.mode("overwrite").json(f"{out}/report")
+    actions = bulk_actions(lines).persist()
+    bulk_load(lines, actions).write.mode("overwrite").parquet(f"{out}/docs")
+    bulk_report(lines, actions).write.mode("overwrite").json(f"{out}/report")
+    actions.unpersist()
     return spark.read.parquet(f"{out}/docs")
 
 
