@@ -11,21 +11,23 @@ BLOCK_ROWS = 1 << 16
 
 
 def next_row(df: DataFrame, group: Sequence[str], order: str, cols: Sequence[str],
-             prefix: str = "next_", block: int = BLOCK_ROWS) -> DataFrame:
+             prefix: str = "next_", block: int = BLOCK_ROWS, ties: Sequence[str] = ()) -> DataFrame:
     """Add the following row's ``cols`` (and ``order``) within each group.
 
     A plain ``lead`` over ``partitionBy(group)`` would sort a whole group in one
     task, and one file or capture can hold a large share of all rows. Here each
     group is cut into blocks of ``block`` consecutive order values: ``lead`` runs
     inside a block, and the last row of a block takes the first row of the next
-    non-empty block, found from a small table of one row per block.
+    non-empty block, found from a small table of one row per block. ``ties``
+    are further numeric order columns that break ties of ``order``.
     """
     take = [order, *cols]
     blk = F.floor(F.col(order) / block).cast("bigint")
-    w_in = Window.partitionBy(*group, "__blk").orderBy(order)
+    w_in = Window.partitionBy(*group, "__blk").orderBy(order, *ties)
     with_blk = df.withColumn("__blk", blk)
     leaded = with_blk.select("*", *[F.lead(c).over(w_in).alias(f"{prefix}{c}") for c in take])
-    firsts = with_blk.groupBy(*group, "__blk").agg(F.min_by(F.struct(*take), F.col(order)).alias("__first"))
+    firsts = with_blk.groupBy(*group, "__blk").agg(
+        F.min_by(F.struct(*take), F.struct(order, *ties)).alias("__first"))
     w_blk = Window.partitionBy(*group).orderBy("__blk")
     following = firsts.select(*group, "__blk", F.lead("__first").over(w_blk).alias("__nf"))
     joined = leaded.join(following, [*group, "__blk"], "left")
