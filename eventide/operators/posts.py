@@ -37,13 +37,17 @@ def decode_posts(records: DataFrame, objects_only: bool = True) -> DataFrame:
                       F.col("d.account.acct").alias("account"))
 
 
-def decode_tweets(records: DataFrame) -> DataFrame:
-    """Tweet rows from ``tweets`` records whose value is a JSON object."""
+def decode_tweets(records: DataFrame, objects_only: bool = True) -> DataFrame:
+    """Tweet rows from ``tweets`` records; with ``objects_only`` only JSON-object values,
+    otherwise every non-null value keeps a row (null fields when it is not an object)."""
     rec = records.where((F.col("topic") == "tweets") & F.col("value").isNotNull())
+    coords = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
     text = utf8("value")
-    out = rec.where(is_json_object(text)).select("partition", "offset", "timestamp",
-                                                 F.from_json(text, TWEET_SCHEMA).alias("d"))
-    return out.select("partition", "offset", "timestamp", F.col("d.id_str").alias("id_str"),
+    obj = is_json_object(text)
+    if objects_only:
+        rec = rec.where(obj)
+    out = rec.select(*coords, F.when(obj, F.from_json(text, TWEET_SCHEMA)).alias("d"))
+    return out.select(*coords, F.col("d.id_str").alias("id_str"),
                       F.col("d.created_at").alias("created_at_text"),
                       parse_tweet_time("d.created_at", "d.timestamp_ms").alias("created_at"),
                       F.col("d.text").alias("text"), F.col("d.user.screen_name").alias("screen_name"),

@@ -292,7 +292,7 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     train = _labelled(spark, data_dir).withColumn("positive", F.col("positive").cast("double"))
     model = M.word2vec_logistic_pipeline(stops).fit(train)
     rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "tweets") & F.col("value").isNotNull())
-    tweets = decode_tweets(rec).select("id_str", "created_at", F.col("text").alias("content"))
+    tweets = decode_tweets(rec, objects_only=False).select("id_str", "created_at", F.col("text").alias("content"))
     scored = _score_nullable(model, tweets, "content", ["id_str", "created_at", "content"])
     finish(scored.withColumnRenamed("content", "text").writeStream.format("parquet").option("path", f"{out}/index")
            .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
