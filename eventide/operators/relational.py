@@ -24,12 +24,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row result (a global aggregate) to every row.
 
-    An equi-join on a constant key against the broadcast single row: each row
-    meets exactly one partner, so the output has the input's size.
+    The row is read as a scalar subquery: it is computed once, before the main
+    plan runs, and its values enter the plan like literals, so no join (and no
+    pairing of rows) takes place. ``one_row`` must produce exactly one row.
     """
-    key = "__attach_key"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key, "inner").drop(key))
+    cols = one_row.columns
+    value = one_row.select(F.struct(*[F.col(f"`{c}`") for c in cols]).alias("__row")).scalar()
+    return df.select("*", *[value[c].alias(c) for c in cols])
 
 
 def group_count(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators.lateness import drop_late
+from eventide.operators.relational import attach_row
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import complete_to_files, read_latest_batch
@@ -117,7 +118,7 @@ def ad_hourly_late_count(spark: SparkSession, data_dir: str) -> DataFrame:
     final_wm = imps.agg((F.max("event_ts") - F.expr(f"INTERVAL {DELAY}")).alias("wm"))
     counts = kept.groupBy("ad_id", F.window("event_ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select("ad_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    return counts.join(F.broadcast(final_wm), F.col("window_end") <= F.col("wm"), "inner").drop("wm")
+    return attach_row(counts, final_wm).where(F.col("window_end") <= F.col("wm")).drop("wm")
 
 
 def ad_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
