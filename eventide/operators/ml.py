@@ -49,8 +49,8 @@ def squared_distance(a: Column, b: Column) -> Column:
 def assign_nearest(points: DataFrame, vec: str, centres: DataFrame) -> DataFrame:
     """Add ``centre``: index of the nearest centre (squared distance, ties to the lowest index).
 
-    ``centres`` is one row with ``centres array<array<double>>`` (k small), attached
-    to every point by a broadcast one-row join.
+    ``centres`` is one row with ``centres array<array<double>>`` (k small), read
+    once as a scalar subquery and compared with every point in place.
     """
     with_c = attach_row(points, centres)
     cand = F.transform("centres", lambda c, i: F.struct(squared_distance(c, F.col(vec)).alias("d"), i.alias("i")))

@@ -124,9 +124,9 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,
 
 
 def arg_max(df: DataFrame, metric: str) -> DataFrame:
-    """Rows at the global maximum of ``metric``, ties included (one-row broadcast)."""
+    """Rows at the global maximum of ``metric``, ties included (the maximum is a scalar subquery)."""
     top = df.agg(F.max(metric).alias("__max"))
-    return df.join(F.broadcast(top), F.col(metric) == F.col("__max"), "inner").drop("__max")
+    return attach_row(df, top).where(F.col(metric) == F.col("__max")).drop("__max")
 
 
 def _unit_hash(seed: int, cols: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.jsonx import utf8
 from eventide.functions.text import analyze, split_spaces
 from eventide.operators import posts as P
-from eventide.operators.relational import (checked_broadcast, cogroup_lists, group_count,
+from eventide.operators.relational import (arg_max, checked_broadcast, cogroup_lists, group_count,
                                            sample_fraction, sample_n, top_ranked)
 from eventide.session import prepare
 from eventide.sources.tables import read_table
@@ -148,8 +148,7 @@ def longest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose content length (code points) equals the maximum, ties included."""
     p = P.decode_posts(_records(spark, data_dir)).where(F.col("content").isNotNull())
     p = p.select("partition", "offset", "id", F.length("content").cast("int").alias("length"))
-    best = p.agg(F.max("length").alias("length"))
-    return p.join(F.broadcast(best), "length").select("partition", "offset", "id", "length")
+    return arg_max(p, "length").select("partition", "offset", "id", "length")
 
 
 LONGEST_POSTS_SQL = f"""
