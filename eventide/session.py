@@ -71,22 +71,31 @@ def work_dir(spark: SparkSession, label: str) -> str:
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers (what ``--py-files`` does).
 
-    Jobs with Arrow-batched Python steps call this first. When the package is
-    already installed on the executors nothing needs shipping; otherwise the
-    package is zipped once per application and added to the context.
+    Jobs with Arrow-batched Python steps call this first. The package is zipped
+    in memory once per application, written to the shared folder and added to
+    the context, which hands it to every executor.
     """
     sc = spark.sparkContext
-    if sc.getConf().get("spark.eventide.codeShipped", "false") == "true" or getattr(sc, "_eventide_shipped", False):
+    if getattr(sc, "_eventide_shipped", False):
         return
+    import io
     import os
     import zipfile
     root = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="eventide-code-"), "eventide.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("eventide", os.path.relpath(full, root)))
+    target = f"{work_dir(spark, 'code')}/eventide.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._eventide_shipped = True
