@@ -267,15 +267,17 @@ def social_sentiment_stream(spark: SparkSession, data_dir: str, table: str = "po
     """Score every post on the topic stream with the sentiment model and append it to the post index.
 
     The model is trained on all eligible training rows before the stream starts.
-    The index table is created if missing (created_at a timestamp, content text).
+    The index table is created if missing (created_at a timestamp, content text);
+    creating it again is harmless.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "social-sentiment")
     model = M.tfidf_logistic_pipeline().fit(eligible_training(spark, data_dir))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id string, created_at timestamp, content string, "
-              f"prediction double) USING parquet LOCATION '{out}/index'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id string, created_at timestamp, content string, "
-              f"prediction double) USING parquet LOCATION '{out}/index'")
+    # Each run indexes the topic into its own folder; the name is re-pointed at it.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for _ in range(2):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id string, created_at timestamp, content string, "
+                  f"prediction double) USING parquet LOCATION '{out}/index'")
     rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "posts") & F.col("value").isNotNull())
     posts = decode_posts(rec, objects_only=False).select("id", F.col("created_ts").alias("created_at"), "content")
     scored = _score_nullable(model, posts, "content", ["id", "created_at", "content"])

@@ -127,11 +127,10 @@ def tagged_table_relay(spark: SparkSession, data_dir: str, table: str = "tagged_
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} (tag string, time timestamp, record string, batch_id bigint) "
               f"USING parquet PARTITIONED BY (batch_id) LOCATION '{out}/table'")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("tag", "time", "record", F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.insertInto(table, overwrite=True)
+            .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
 
     for_each_batch(stream_table(spark, data_dir, "tagged_records"), write, f"{out}/_checkpoint")
     return spark.read.table(table).select("tag", "time", "record", "batch_id")
