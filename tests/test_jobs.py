@@ -193,3 +193,20 @@ def test_external_pipe_round_trip(spark, small):
     got = sorted(r.line for r in relational_sinks.external_command_pipe(spark, small).collect())
     want = sorted(r.value.replace("\t", " ") for r in spark.read.parquet(f"{small}/number_lines.parquet").collect())
     assert got == want
+
+
+def test_jdbc_batch_retry_is_harmless(spark):
+    from eventide.plans.relational_sinks import POSTS_TABLE_DDL
+    from eventide.sinks.jdbc import append_batch_with_ids, jdbc_execute
+    url = f"jdbc:derby:{work_dir(spark, 'derby-test')}/db;create=true"
+    jdbc_execute(spark, url, POSTS_TABLE_DDL.format(table="posts"))
+    # made-up tweets for the test
+    rows = [(0, i, f"t{i}", "someone", None, f"text {i}") for i in range(5)]
+    batch = spark.createDataFrame(rows, "partition int, offset bigint, tweet_id string, screen_name string, "
+                                        "created_at timestamp, text string")
+    keep = ["tweet_id", "screen_name", "created_at", "text"]
+    append_batch_with_ids(batch, 0, url, "posts", ["partition", "offset"], keep)
+    append_batch_with_ids(batch, 0, url, "posts", ["partition", "offset"], keep)
+    append_batch_with_ids(batch.limit(2), 1, url, "posts", ["partition", "offset"], keep)
+    ids = [r[0] for r in spark.read.jdbc(url, "posts").select("id").collect()]
+    assert len(ids) == 7 and len(set(ids)) == 7
