@@ -8,7 +8,8 @@ from eventide.operators.lateness import drop_late
 from eventide.operators.relational import attach_row
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import complete_to_files, read_latest_batch
+from eventide.streaming.joins import click_after_join
+from eventide.streaming.runner import append_files, complete_to_files, read_latest_batch
 
 ARRIVAL = ["received_at", "value"]
 DELAY = "30 minutes"
@@ -35,14 +36,25 @@ def kept_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 OUT = ["imp_value", "click_value", "user_id", "ad_id", "imp_ts", "click_ts"]
 
 
-def ad_click_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impression-click pairs of the same user and ad with the click more than 10 s later."""
+def ad_click_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impression-click pairs of the same user and ad with the click more than 10 s later.
+
+    Late rows are marked in arrival order first; the kept impressions and clicks
+    then land as two folders that are read as two streams and joined by the
+    watermarked stream-stream join (columns renamed apart), so a restart resumes
+    from the checkpoint. With no upper time bound every pair is emitted.
+    """
+    out = out_dir or work_dir(spark, "ad-click-join")
     imps, clicks = kept_sides(spark, data_dir)
-    cond = ((imps["imp_user"] == clicks["click_user"]) & (imps["imp_ad"] == clicks["click_ad"])
-            & (clicks["click_ts"] > imps["imp_ts"] + F.expr("INTERVAL 10 SECONDS")))
-    j = imps.join(clicks, cond, "inner")
-    return j.select("imp_value", "click_value", F.col("imp_user").alias("user_id"), F.col("imp_ad").alias("ad_id"),
-                    "imp_ts", "click_ts")
+    imps.write.mode("overwrite").parquet(f"{out}/impressions")
+    clicks.write.mode("overwrite").parquet(f"{out}/clicks")
+    i_stream = spark.readStream.schema(imps.schema).parquet(f"{out}/impressions")
+    c_stream = spark.readStream.schema(clicks.schema).parquet(f"{out}/clicks")
+    pairs = click_after_join(i_stream, c_stream, gap_seconds=10, delay=DELAY).select(
+        "imp_value", "click_value", F.col("imp_user").alias("user_id"), F.col("imp_ad").alias("ad_id"),
+        "imp_ts", "click_ts")
+    append_files(pairs, f"{out}/pairs", f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/pairs").select(*OUT)
 
 
 LATE_CTE = """
