@@ -79,21 +79,26 @@ def histogram_even(df: DataFrame, col: str, n: int) -> DataFrame:
             .select(F.col("bucket").cast("int"), "lower", "upper", F.coalesce("n", F.lit(0)).alias("n")))
 
 
-def histogram_edges(df: DataFrame, col: str, edges: Sequence[float]) -> DataFrame:
-    """Buckets bounded by ascending edges; the last bucket is closed; outside values drop."""
+def histogram_edges(df: DataFrame, col: str, edges: Sequence) -> DataFrame:
+    """Buckets bounded by ascending edges; the last bucket is closed; outside values drop.
+
+    Edges are numbers (compared as doubles) or strings (compared as text).
+    """
     if len(edges) < 2 or list(edges) != sorted(edges):
         raise ValueError("edges must be ascending, at least two")
-    v = F.col(col)
+    text = all(isinstance(e, str) for e in edges)
+    bounds = list(edges) if text else [float(e) for e in edges]
+    v = F.col(col) if text else F.col(col).cast("double")
     expr = F.lit(None).cast("int")
-    last = len(edges) - 2
+    last = len(bounds) - 2
     for i in range(last, -1, -1):
-        lo, hi = float(edges[i]), float(edges[i + 1])
+        lo, hi = F.lit(bounds[i]), F.lit(bounds[i + 1])
         inside = (v >= lo) & ((v < hi) | (v == hi) if i == last else (v < hi))
         expr = F.when(inside, F.lit(i)).otherwise(expr)
     counts = df.select(expr.alias("bucket")).where(F.col("bucket").isNotNull()).groupBy("bucket").count()
-    spark = df.sparkSession
-    buckets = spark.createDataFrame([(i, float(edges[i]), float(edges[i + 1])) for i in range(len(edges) - 1)],
-                                    "bucket int, lower double, upper double")
+    kind = "string" if text else "double"
+    buckets = df.sparkSession.createDataFrame([(i, bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)],
+                                              f"bucket int, lower {kind}, upper {kind}")
     return (buckets.join(counts, "bucket", "left")
             .select("bucket", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).alias("n")))
 

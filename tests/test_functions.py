@@ -58,6 +58,8 @@ def test_histograms(spark):
     assert [(r.lower, r.upper, r.n) for r in even] == [(0.0, 25.0, 25), (25.0, 50.0, 26)]
     edges = histogram_edges(df, "v", [0, 5, 25, 50]).orderBy("bucket").collect()
     assert [r.n for r in edges] == [5, 20, 26]
+    words = spark.createDataFrame([(w,) for w in ["ab", "ac", "b", "bd", "ef"]], "v string")
+    assert [r.n for r in histogram_edges(words, "v", ["a", "b", "c"]).orderBy("bucket").collect()] == [2, 2]
     same = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     assert [r.n for r in histogram_even(same, "v", 3).orderBy("bucket").collect()] == [2, 0, 0]
 
