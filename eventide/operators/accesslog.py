@@ -16,8 +16,10 @@ FORMAT_BY_SOURCE = {
     "/var/log/httpd/combinedio_log": "combinedio",
 }
 
-# A double-quoted field: it ends at the first quote not preceded by a backslash.
-_QUOTED = r'"((?:[^"\\]|\\+[^"\\]|\\+")*)"'
+# A double-quoted field: it ends at the first quote not preceded by a backslash. Written
+# unrolled (plain runs, then a run of backslashes with the character it protects) and
+# possessive, so matching never backtracks into the field.
+_QUOTED = r'"([^"\\]*+(?:\\++[^\\][^"\\]*+)*+)"'
 _COMMON = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] '
            + _QUOTED + r' (\d{3}) (\d+|-)')
 # Whole-line patterns per format; groups: client ident user time request status bytes
@@ -34,8 +36,9 @@ PARSED_FIELDS = ["client", "ident", "user", "ts", "method", "path", "protocol",
 
 # Groups per format: client ident user time request status bytes [referer agent [in out]].
 GROUP_COUNT = {"common": 7, "combined": 9, "combinedio": 11}
-# Joins the groups of one match; a line holding it is read group by group instead.
-_SEP = "\u0001"
+# Control characters used to carry a match's groups in one string: a line's own
+# \u0001 is escaped as \u0001\u0002, so the separator \u0001\u0003 never occurs in it.
+_MARK, _ESCAPED, _SEP = "\u0001", "\u0001\u0002", "\u0001\u0003"
 
 
 def _dash_null(c: Column) -> Column:
@@ -46,15 +49,20 @@ def _groups(line: Column, fmt: str) -> Column:
     """All groups of a whole-line match as an 11-slot array (missing fields null), or null
     when the line does not match.
 
-    One ``regexp_replace`` rewrites the matched line as its groups joined by a
-    control character, so a line is matched twice (test and rewrite) instead of
-    once per group; a line that already holds that character is read group by group.
+    One ``regexp_replace`` rewrites a matching line as its groups joined by a
+    separator (a line that does not match comes back unchanged), so each line is
+    matched once instead of once per group. Escaping keeps the separator out of
+    the line itself, and the escape never changes whether or how a line matches
+    (the marks are ordinary non-space characters).
     """
     rx, n = PATTERNS[fmt], GROUP_COUNT[fmt]
-    joined = F.split(F.regexp_replace(line, rx, _SEP.join(f"${i}" for i in range(1, n + 1))), _SEP, -1)
-    one_by_one = F.array(*[F.regexp_extract(line, rx, i) for i in range(1, n + 1)])
+    marked = line.contains(_MARK)
+    escaped = F.when(marked, F.replace(line, F.lit(_MARK), F.lit(_ESCAPED))).otherwise(line)
+    rewritten = F.regexp_replace(escaped, rx, _SEP.join(f"${i}" for i in range(1, n + 1)))
+    parts = F.split(rewritten, _SEP, -1)
+    parts = F.when(marked, F.transform(parts, lambda p: F.replace(p, F.lit(_ESCAPED), F.lit(_MARK)))).otherwise(parts)
     pad = F.array_repeat(F.lit(None).cast("string"), 11 - n)
-    return F.when(line.rlike(rx), F.concat(F.when(line.contains(_SEP), one_by_one).otherwise(joined), pad))
+    return F.when(rewritten.contains(_SEP), F.concat(parts, pad))
 
 
 def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_path",
@@ -77,10 +85,11 @@ def parse_access_log(df: DataFrame, line: str = "line", source: str = "source_pa
         groups = F.when(src == path, _groups(ln, fmt)).otherwise(groups)
     staged = df.withColumn("__g", groups)
     g = F.col("__g")
-    staged = staged.withColumn("__ts", F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)))
+    staged = staged.withColumns({"__ts": F.try_to_timestamp(g[3], F.lit(LOG_TIME_FORMAT)),
+                                 "__req": F.split(g[4], " ", -1)})
     staged = staged.withColumn("ok", g.isNotNull() & F.col("__ts").isNotNull())
     ok = F.col("ok")
-    request = F.split(g[4], " ", -1)
+    request = F.col("__req")
     three = ok & (F.size(request) == 3)
     fields = {
         "client": g[0], "ident": _dash_null(g[1]), "user": _dash_null(g[2]), "ts": F.col("__ts"),

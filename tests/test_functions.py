@@ -119,12 +119,14 @@ def test_access_log_parse_cases(spark):
         ("/var/log/nginx/access.log", ""),
         ("/var/log/other", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0000] "GET /a HTTP/1.1" 200 1'),
         ("/var/log/httpd/access_log", '10.0.0.1 - - [01/Mar/2024:00:00:01 +0000] "BREW" 200 1'),
+        ("/var/log/nginx/access.log", '1.2.3.4 - - [01/Mar/2024:00:00:03 +0000] "GET /x HTTP/1.1" 200 5 "r" "a\u0001\u0003b"'),
     ]
     df = spark.createDataFrame(rows, "source_path string, line string")
     got = parse_access_log(df).collect()
-    assert [r.ok for r in got] == [True, True, True, False, False, False, True]
+    assert [r.ok for r in got] == [True, True, True, False, False, False, True, True]
     assert got[0].ts == dt.datetime(2024, 2, 29, 23, 0, 1) and got[0].path == "/a?x=1" and got[0].bytes == 12
     assert got[1].user == "bob" and got[1].bytes is None and got[1].referer is None and got[1].agent == 'ua \\"q\\" 1'
     assert (got[2].bytes_in, got[2].bytes_out, got[2].referer) == (7, 9, "r")
     assert got[3].client is None and got[3].status is None
     assert got[6].method is None and got[6].status == 200
+    assert got[7].agent == "a\u0001\u0003b" and got[7].referer == "r"
