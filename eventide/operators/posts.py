@@ -28,7 +28,9 @@ def decode_posts(records: DataFrame, objects_only: bool = True) -> DataFrame:
     obj = is_json_object(text)
     if objects_only:
         rec = rec.where(obj)
-    data = F.when(obj, F.from_json(text, POST_SCHEMA))
+        data = F.from_json(text, POST_SCHEMA)
+    else:
+        data = F.when(obj, F.from_json(text, POST_SCHEMA))
     out = rec.select(*coords, data.alias("d"))
     return out.select(*coords,
                       F.col("d.id").alias("id"), F.col("d.created_at").alias("created_at"),
@@ -46,7 +48,10 @@ def decode_tweets(records: DataFrame, objects_only: bool = True) -> DataFrame:
     obj = is_json_object(text)
     if objects_only:
         rec = rec.where(obj)
-    out = rec.select(*coords, F.when(obj, F.from_json(text, TWEET_SCHEMA)).alias("d"))
+        data = F.from_json(text, TWEET_SCHEMA)
+    else:
+        data = F.when(obj, F.from_json(text, TWEET_SCHEMA))
+    out = rec.select(*coords, data.alias("d"))
     return out.select(*coords, F.col("d.id_str").alias("id_str"),
                       F.col("d.created_at").alias("created_at_text"),
                       parse_tweet_time("d.created_at", "d.timestamp_ms").alias("created_at"),
