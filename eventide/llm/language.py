@@ -15,6 +15,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +147,24 @@ def _identify(batches: Iterator[pa.RecordBatch], shared, id_col: str) -> Iterato
                                           pa.array(spans, spans_type)], [id_col, "lang_pred", "score", "spans"])
 
 
+def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows whose language is not ``und``, all columns as they were; a null language is filled in."""
+    spark = docs.sparkSession
+    ship_code(spark)
+    return docs.mapInArrow(partial(_keep_known, shared=spark.sparkContext.broadcast(model), text_col=text_col,
+                                   lang_col=lang_col), docs.schema)
+
+
+def _keep_known(batches: Iterator[pa.RecordBatch], shared, text_col: str, lang_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch.schema.names
+        found = pa.array([lang for _, texts in _slices(batch, names.index(text_col)) for lang, *_ in label(texts, shared.value)],
+                         pa.string())
+        filled = pc.coalesce(batch.column(lang_col), found)
+        columns = [filled if name == lang_col else column for name, column in zip(names, batch.columns)]
+        yield pa.RecordBatch.from_arrays(columns, names).filter(pc.not_equal(found, UNKNOWN))
+
+
 def label(texts: list[str], model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
     """Language, score and spans of each text."""
     names, n = model.languages, len(model.languages)

@@ -149,8 +149,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows that share an id are one document and stay or go together.
     """
     kept = near_duplicates(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_col).alias("_kept")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+        F.col(id_col).alias("_eventide_kept")).distinct()
+    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("_eventide_kept")), "left_semi")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

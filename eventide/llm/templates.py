@@ -65,18 +65,18 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     key = F.coalesce(F.xxhash64(text_col), F.lit(0))
     found = recurring_lines(docs.select(F.col(id_col).alias("id"), key.alias("key"), F.col(text_col).alias("text")), min_docs)
-    dropped = found.where("not first").groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
-        F.array_sort(F.collect_set("no")).alias("_nos"))
+    dropped = found.where("not first").groupBy(F.col("id").alias("_eventide_id"), F.col("key").alias("_eventide_key")).agg(
+        F.array_sort(F.collect_set("no")).alias("_eventide_nos"))
     # One byte per line up to the last dropped one; a byte is found without walking a list.
-    marks = F.transform("_nos", lambda no, i: F.concat(F.repeat(F.lit("0"), (
-        no - F.when(i > 0, F.get("_nos", i - 1)).otherwise(-1) - 1).cast("int")), F.lit("1")))
-    dropped = dropped.select("_id", "_key", F.size("_nos").cast("long").alias("_n"), F.array_join(marks, "").cast("binary").alias("_marks"))
-    joined = docs.withColumn("_own", key).join(
-        dropped, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_key")), "left")
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: F.substring("_marks", i + 1, F.lit(1)) != F.lit(b"1")), "\n")
-    text = F.when(F.col("_n").isNull(), F.col(text_col)).otherwise(kept)
-    return joined.withColumn(text_col, text).withColumn("n_dropped", F.coalesce("_n", F.lit(0))).drop(
-        "_own", "_id", "_key", "_n", "_marks")
+    marks = F.transform("_eventide_nos", lambda no, i: F.concat(F.repeat(F.lit("0"), (
+        no - F.when(i > 0, F.get("_eventide_nos", i - 1)).otherwise(-1) - 1).cast("int")), F.lit("1")))
+    dropped = dropped.select("_eventide_id", "_eventide_key", F.size("_eventide_nos").cast("long").alias("_eventide_n"), F.array_join(marks, "").cast("binary").alias("_eventide_marks"))
+    joined = docs.withColumn("_eventide_own", key).join(
+        dropped, F.col(id_col).eqNullSafe(F.col("_eventide_id")) & (F.col("_eventide_own") == F.col("_eventide_key")), "left")
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: F.substring("_eventide_marks", i + 1, F.lit(1)) != F.lit(b"1")), "\n")
+    text = F.when(F.col("_eventide_n").isNull(), F.col(text_col)).otherwise(kept)
+    return joined.withColumn(text_col, text).withColumn("n_dropped", F.coalesce("_eventide_n", F.lit(0))).drop(
+        "_eventide_own", "_eventide_id", "_eventide_key", "_eventide_n", "_eventide_marks")
 
 
 def documents_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
