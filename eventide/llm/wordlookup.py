@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from eventide.llm.common import column_type, shuffle_partitions
 from eventide.session import ship_code
 
-#: Bytes of words in one block; bounds what a task holds at a time.
+#: Bytes of text in one block; bounds what a task holds at a time.
 BLOCK_BYTES = 16_000_000
+#: Of compression: positions make up most of what is sent.
+LEVEL = 6
 #: Positions put in place at a time.
 STEP = 400_000
 
@@ -35,7 +37,7 @@ def pack(values: np.ndarray) -> bytes:
     """Compress numbers: equal bytes of neighbouring numbers stand together."""
     values = np.ascontiguousarray(values)
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=LEVEL).compress(planes.tobytes())
 
 
 def unpack(data: bytes, dtype: str) -> np.ndarray:
@@ -57,11 +59,11 @@ class Answers:
         raise NotImplementedError
 
 
-def look_up(rows: DataFrame, id_col: str, words_col: str, split: Callable, answers: Answers,
+def look_up(rows: DataFrame, id_col: str, text_col: str, split: Callable, answers: Answers,
             place: Callable, schema: str, counted_col: str | None = None) -> DataFrame:
     """Answer all words of ``rows``.
 
-    ``split(column)`` gives each row's start and all words of a batch.
+    ``split(texts)`` gives each row's start and all words of a batch.
     ``place(ids, starts, codes, values, value_starts, value_sizes, totals, fresh)``
     turns one block into a record batch of ``schema``: ``codes`` names the word at
     each position, ``values`` holds the answers' bytes, ``totals`` how often a word
@@ -71,7 +73,7 @@ def look_up(rows: DataFrame, id_col: str, words_col: str, split: Callable, answe
     spark = rows.sparkSession
     ship_code(spark)
     buckets = shuffle_partitions(spark)
-    packed = rows.select(id_col, words_col, *([counted_col] if counted_col else [])).mapInArrow(
+    packed = rows.select(id_col, text_col, *([counted_col] if counted_col else [])).mapInArrow(
         partial(_pack_blocks, split=split, buckets=buckets),
         f"block long, bucket int, ids array<{column_type(rows, id_col)}>, sizes binary, body binary, extra binary")
     owner = F.when(F.col("bucket") < 0, F.pmod(F.xxhash64("block"), F.lit(buckets)).cast("int")).otherwise(
@@ -83,25 +85,23 @@ def look_up(rows: DataFrame, id_col: str, words_col: str, split: Callable, answe
 def _pack_blocks(batches: Iterator[pa.RecordBatch], split: Callable, buckets: int) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        starts, words = split(batch.column(1))
-        if not batch.num_rows:
-            continue
-        ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(words)), dtype=np.int64)])
+        bytes_before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64)])
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(ends[starts[first + 1:]], ends[starts[first]] + BLOCK_BYTES, "right")) + first
-            last = min(max(last, first + 1), batch.num_rows)
-            counted = np.asarray(batch.column(2))[first:last].astype(bool) if batch.num_columns > 2 else None
-            yield from _pack_block(block, batch.column(0).slice(first, last - first), starts[first:last + 1],
-                                   words.slice(starts[first], starts[last] - starts[first]), counted, buckets,
-                                   batch.schema.field(0).type)
-            block, first = block + 1, last
+            last = int(np.searchsorted(bytes_before, bytes_before[first] + BLOCK_BYTES, "right")) - 1
+            part = batch.slice(first, max(last, first + 1) - first)
+            starts, words = split(part.column(1))
+            counted = part.column(2).to_numpy(zero_copy_only=False) if part.num_columns > 2 else None
+            yield from _pack_block(block, part.column(0), starts, words, counted, buckets, batch.schema.field(0).type)
+            block, first = block + 1, first + part.num_rows
 
 
 def _pack_block(block, ids, starts, words, counted, buckets, id_type) -> Iterator[pa.RecordBatch]:
     coded = words.dictionary_encode()
     codes, distinct = np.asarray(coded.indices), coded.dictionary
-    order = np.argsort(-np.bincount(codes, minlength=len(distinct)), kind="stable")
+    # Frequent words get small numbers; equally frequent ones stand in alphabetical order, which compresses well.
+    order = pc.sort_indices(distinct).to_numpy()
+    order = order[np.argsort(-np.bincount(codes, minlength=len(distinct))[order], kind="stable")]
     rank = np.empty(len(order), np.int32)
     rank[order] = np.arange(len(order), dtype=np.int32)
     codes = rank[codes]
@@ -116,7 +116,7 @@ def _pack_block(block, ids, starts, words, counted, buckets, id_type) -> Iterato
     for b in np.flatnonzero(np.diff(cuts)):
         first, last = cuts[b], cuts[b + 1]
         out.append((block, int(b), None, pack(np.diff(offsets[first:last + 1]).astype(np.int32)),
-                    zstandard.ZstdCompressor(level=1).compress(data[offsets[first]:offsets[last]].tobytes()),
+                    zstandard.ZstdCompressor(level=LEVEL).compress(data[offsets[first]:offsets[last]].tobytes()),
                     pack(seen[by[first:last]])))
     yield _batch(out, id_type)
 
@@ -170,7 +170,7 @@ def _answer(batches: Iterator[pa.RecordBatch], answers: Answers) -> Iterator[pa.
         new -= fresh
         counts = np.array([totals.get(w, 0) for w in names] + [len(fresh)], np.int64)
         yield _batch([(row[0], row[1], None, pack(np.fromiter(map(len, values), np.int32, len(values))),
-                       zstandard.ZstdCompressor(level=1).compress(b"".join(values)), pack(counts))], id_type)
+                       zstandard.ZstdCompressor(level=LEVEL).compress(b"".join(values)), pack(counts))], id_type)
 
 
 def _names(row: tuple) -> list[bytes]:
