@@ -127,7 +127,7 @@ def prime_factors_int(n: int) -> list[int]:
 
 
 # Dotted IPv4 with four decimal parts; each part is range-checked separately.
-IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+IPV4_PATTERN = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
 
 
 def ipv4_to_long(c) -> Column:

@@ -25,9 +25,9 @@ _COMMON = (r'^(\S+) (\S+) (\S+) \[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-
 # Whole-line patterns per format; groups: client ident user time request status bytes
 # [referer agent [bytes_in bytes_out]].
 PATTERNS = {
-    "common": _COMMON + "$",
-    "combined": _COMMON + " " + _QUOTED + " " + _QUOTED + "$",
-    "combinedio": _COMMON + " " + _QUOTED + " " + _QUOTED + r" (\d+) (\d+)$",
+    "common": _COMMON + r"\z",
+    "combined": _COMMON + " " + _QUOTED + " " + _QUOTED + r"\z",
+    "combinedio": _COMMON + " " + _QUOTED + " " + _QUOTED + r" (\d+) (\d+)\z",
 }
 
 PARSED_FIELDS = ["client", "ident", "user", "ts", "method", "path", "protocol", "status", "bytes",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventide.functions.jsonx import is_json_object
+from eventide.functions.jsonx import is_json_object, strip_white
 from eventide.operators.ordered import next_row
 
 # Text fields read from each account document.
@@ -34,7 +34,7 @@ def bulk_actions(lines: DataFrame) -> DataFrame:
     line of the same file, and the action fails when that line is missing, is an
     action itself or is not a JSON object.
     """
-    text = lines.where(F.trim("line") != "").select("file_id", "line_no", "line")
+    text = lines.where(strip_white(F.col("line")) != "").select("file_id", "line_no", "line")
     text = text.withColumn("kind", _action_kind(F.col("line")))
     with_next = next_row(text, ["file_id"], "line_no", ["line", "kind"])
     actions = with_next.where(F.col("kind").isNotNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from eventide.functions.jsonx import is_json_object
+from eventide.functions.jsonx import is_json_object, strip_white
 from eventide.operators.ordered import last_before
 
 
@@ -13,11 +13,11 @@ def classify_feed_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines and ``:`` keep-alives are dropped first.
     """
-    t = lines.select("capture_id", "line_no", F.trim("line").alias("t"))
+    t = lines.select("capture_id", "line_no", strip_white(F.col("line")).alias("t"))
     t = t.where((F.col("t") != "") & ~F.col("t").startswith(":"))
     return t.select("capture_id", "line_no",
-                    F.when(F.col("t").startswith("event:"), F.trim(F.expr("substring(t, 7)"))).alias("set_type"),
-                    F.when(F.col("t").startswith("data:"), F.trim(F.expr("substring(t, 6)"))).alias("payload"),
+                    F.when(F.col("t").startswith("event:"), strip_white(F.expr("substring(t, 7)"))).alias("set_type"),
+                    F.when(F.col("t").startswith("data:"), strip_white(F.expr("substring(t, 6)"))).alias("payload"),
                     F.col("t").startswith("data:").alias("is_data"))
 
 

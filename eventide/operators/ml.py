@@ -126,13 +126,13 @@ def naive_bayes_pipeline(stop_words: list[str], text: str = "content", label: st
 
 
 def word2vec_logistic_pipeline(stop_words: list[str], text: str = "content", label: str = "positive",
-                               size: int = 100, seed: int = 42) -> Pipeline:
-    """Non-word tokens, stop words removed, mean Word2Vec vector, logistic regression."""
+                               size: int = 100, seed: int = 42, partitions: int = 1) -> Pipeline:
+    """Non-word tokens, stop words removed, mean Word2Vec vector (fitted in ``partitions`` tasks), logistic regression."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text, outputCol="raw", pattern="\\W+", gaps=True, minTokenLength=1, toLowercase=True),
         StopWordsRemover(inputCol="raw", outputCol="tokens", stopWords=stop_words, caseSensitive=True),
         Word2Vec(inputCol="tokens", outputCol="features", vectorSize=size, minCount=5, windowSize=5, maxIter=1,
-                 seed=seed),
+                 numPartitions=partitions, seed=seed),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=100),
     ])
 

@@ -71,8 +71,11 @@ def histogram_even(df: DataFrame, col: str, n: int) -> DataFrame:
                        (F.col("lo") + F.col("bucket") * (F.col("hi") - F.col("lo")) / n).alias("lower"),
                        (F.col("lo") + (F.col("bucket") + 1) * (F.col("hi") - F.col("lo")) / n).alias("upper")))
     width = (F.col("hi") - F.col("lo")) / n
-    idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(n - 1))).cast("int")
+    near = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(n - 1))
+    edge = lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / n
+    # Division may land next to an edge; the edges returned decide.
+    near = F.when((near < n - 1) & (F.col("v") >= edge(near + 1)), near + 1).when(F.col("v") < edge(near), near - 1).otherwise(near)
+    idx = F.when(F.col("hi") == F.col("lo"), F.lit(0)).otherwise(near).cast("int")
     counts = (attach_row(vals, bounds).select(idx.alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     return (buckets.join(counts, "bucket", "left")

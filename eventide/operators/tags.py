@@ -27,7 +27,7 @@ def glob_regex(pattern: str) -> str:
             out.append(r"\.[^.]*")
         else:
             out.append(r"\." + re.escape(part))
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"(?![\s\S])"
 
 
 def tag_matches(tag: Column, pattern: str) -> Column:

@@ -214,10 +214,10 @@ def account_balance_convert(spark: SparkSession, data_dir: str, rate: float = 0.
     """Balance times one shared rate, rounded half away from zero, with a currency label.
 
     The rate is a literal that every task already holds (nothing to join); the
-    product is exact decimal arithmetic so rounding is reproducible.
+    types leave room for every digit of the product, which is rounded once.
     """
     acc = load_accounts(spark, data_dir)
-    exact = F.col("balance").cast("decimal(20,0)") * F.lit(repr(float(rate))).cast("decimal(24,12)")
+    exact = F.col("balance").cast("decimal(19,0)") * F.lit(repr(float(rate))).cast("decimal(18,12)")
     amount = F.round(exact, 2)
     return acc.select("doc_id", amount.cast("double").alias("amount"),
                       F.concat(F.lit(sign), amount.cast("decimal(38,2)").cast("string")).alias("label"))

@@ -46,8 +46,9 @@ def ad_click_join(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or work_dir(spark, "ad-click-join")
     imps, clicks = kept_sides(spark, data_dir)
-    imps.write.mode("overwrite").parquet(f"{out}/impressions")
-    clicks.write.mode("overwrite").parquet(f"{out}/clicks")
+    # "ignore" leaves a landing that exists as it is: rewritten files would look new to the streams.
+    imps.write.mode("ignore").parquet(f"{out}/impressions")
+    clicks.write.mode("ignore").parquet(f"{out}/clicks")
     i_stream = spark.readStream.schema(imps.schema).parquet(f"{out}/impressions")
     c_stream = spark.readStream.schema(clicks.schema).parquet(f"{out}/clicks")
     pairs = click_after_join(i_stream, c_stream, gap_seconds=10, delay=DELAY).select(

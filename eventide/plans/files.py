@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.jsonx import utf8
 from eventide.operators.bulk import bulk_load
 from eventide.operators.posts import decode_posts
-from eventide.session import prepare, work_dir
+from eventide.session import prepare, table_name, work_dir
 from eventide.sources import files as R
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import append_files, run_available
@@ -153,13 +153,12 @@ def stream_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_JSONL_SQL = "SELECT tag, time, record FROM tagged_records"
 
 
-def stream_table_read(spark: SparkSession, data_dir: str, source: str = "tagged_source",
-                      target: str = "tagged_copy") -> DataFrame:
+def stream_table_read(spark: SparkSession, data_dir: str, source: str | None = None,
+                      target: str | None = None) -> DataFrame:
     """Stream from one named table into another, then read the target in batch."""
     prepare(spark)
     out = work_dir(spark, "table-stream")
-    for name in (source, target):
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    source, target = source or table_name("tagged_source", out), target or table_name("tagged_copy", out)
     spark.sql(f"CREATE TABLE {source} (tag string, time timestamp, record string) USING parquet LOCATION '{out}/src'")
     spark.sql(f"CREATE TABLE {target} (tag string, time timestamp, record string) USING parquet LOCATION '{out}/dst'")
     read_table(spark, data_dir, "tagged_records").select("tag", "time", "record").write.insertInto(source)

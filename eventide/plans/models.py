@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -10,7 +11,7 @@ from eventide.functions.text import split_whitespace, word_tokens
 from eventide.operators import ml as M
 from eventide.operators.posts import decode_posts, decode_tweets, term_set
 from eventide.operators.relational import checked_broadcast, sample_n
-from eventide.session import prepare, work_dir
+from eventide.session import prepare, table_name, work_dir
 from eventide.sources.tables import read_table, stream_table, table_path
 from eventide.streaming.runner import finish
 
@@ -92,8 +93,7 @@ def kmeans_step(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return M.kmeans_update(assigned, "vec", centres, k).select("centre", "n_points", "vector")
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float = 1e-4, seed: int = 7,
-                    max_iter: int = 50) -> DataFrame:
+def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float = 1e-4, seed: int = 7) -> DataFrame:
     """k-means from ``k`` sampled start centres until the summed squared centre movement is within ``tol``.
 
     Each iteration is one distributed assign-and-average job over the cached
@@ -105,7 +105,7 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float
     rows = centre_rows.collect()
     old = [list(r["vector"]) for r in rows]
     centres = spark.createDataFrame([(old,)], "centres array<array<double>>")
-    for _ in range(max_iter):
+    while old:
         new_rows = M.kmeans_update(M.assign_nearest(pts, "vec", centres), "vec", centres, len(old)) \
             .orderBy("centre").collect()
         new = [list(r["vector"]) for r in new_rows]
@@ -167,7 +167,10 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     docs = _training(spark, data_dir).where(F.col("content").isNotNull())
     toks = docs.select(F.explode(word_tokens("content")).alias("term"))
     kept = toks.join(checked_broadcast(_stop_it(spark, data_dir)), "term", "left_anti")
-    counts = kept.groupBy(F.pmod(F.hash("term"), F.lit(n)).alias("bucket")).agg(F.count(F.lit(1)).alias("n_terms"))
+    terms = kept.groupBy(F.array("term").alias("terms")).agg(F.count(F.lit(1)).alias("n"))
+    hashed = HashingTF(inputCol="terms", outputCol="tf", numFeatures=n).transform(terms)
+    counts = hashed.groupBy((F.array_position(vector_to_array("tf"), F.lit(1.0)) - 1).cast("int").alias("bucket")).agg(
+        F.sum("n").alias("n_terms"))
     grid = spark.range(n).select(F.col("id").cast("int").alias("bucket"))
     return grid.join(counts, "bucket", "left").select("bucket", F.coalesce("n_terms", F.lit(0)).cast("bigint").alias("n_terms"))
 
@@ -179,7 +182,7 @@ def word2vec_vectors(spark: SparkSession, data_dir: str, size: int = 100, seed:
     docs = _training(spark, data_dir).where(F.col("content").isNotNull()).select(
         "id", F.filter(word_tokens("content"), lambda t: ~t.isin(stops) if stops else F.lit(True)).alias("tokens"))
     model = Word2Vec(inputCol="tokens", outputCol="v", vectorSize=size, minCount=5, windowSize=5, maxIter=1,
-                     seed=seed).fit(docs)
+                     numPartitions=spark.sparkContext.defaultParallelism, seed=seed).fit(docs)
     return model.transform(docs).select("id", vector_to_array("v").alias("vector"))
 
 
@@ -262,22 +265,20 @@ def _score_nullable(model: PipelineModel, df: DataFrame, text: str, keep: list[s
     return has.unionByName(missing)
 
 
-def social_sentiment_stream(spark: SparkSession, data_dir: str, table: str = "post_index",
+def social_sentiment_stream(spark: SparkSession, data_dir: str, table: str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Score every post on the topic stream with the sentiment model and append it to the post index.
 
     The model is trained on all eligible training rows before the stream starts.
-    The index table is created if missing (created_at a timestamp, content text);
-    creating it again is harmless.
+    The index table is created if missing (created_at a timestamp, content text) and
+    never dropped. Without a name, it gets one of its own for the output folder.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "social-sentiment")
     model = M.tfidf_logistic_pipeline().fit(eligible_training(spark, data_dir))
-    # Each run indexes the topic into its own folder; the name is re-pointed at it.
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    for _ in range(2):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id string, created_at timestamp, content string, "
-                  f"prediction double) USING parquet LOCATION '{out}/index'")
+    table = table or table_name("post_index", out)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id string, created_at timestamp, content string, "
+              f"prediction double) USING parquet LOCATION '{out}/index'")
     rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "posts") & F.col("value").isNotNull())
     posts = decode_posts(rec, objects_only=False).select("id", F.col("created_ts").alias("created_at"), "content")
     scored = _score_nullable(model, posts, "content", ["id", "created_at", "content"])
@@ -292,7 +293,7 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     out = out_dir or work_dir(spark, "tweet-sentiment")
     stops = [r["term"] for r in _stop_it(spark, data_dir).collect()]
     train = _labelled(spark, data_dir).withColumn("positive", F.col("positive").cast("double"))
-    model = M.word2vec_logistic_pipeline(stops).fit(train)
+    model = M.word2vec_logistic_pipeline(stops, partitions=spark.sparkContext.defaultParallelism).fit(train)
     rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "tweets") & F.col("value").isNotNull())
     tweets = decode_tweets(rec, objects_only=False).select("id_str", "created_at", F.col("text").alias("content"))
     scored = _score_nullable(model, tweets, "content", ["id_str", "created_at", "content"])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.jsonx import utf8
 from eventide.operators import tags as T
-from eventide.session import prepare, work_dir
-from eventide.sources.tables import read_table, stream_table
+from eventide.session import prepare, table_name, work_dir
+from eventide.sources.tables import is_dir, read_table, stream_table
 from eventide.streaming.runner import append_files, complete_to_files, for_each_batch, read_latest_batch
 
 
@@ -115,22 +115,26 @@ def tagged_schema_envelope(spark: SparkSession, data_dir: str, out_dir: str | No
 TAGGED_SCHEMA_ENVELOPE_SQL = "SELECT tag, time, record FROM tagged_records"
 
 
-def tagged_table_relay(spark: SparkSession, data_dir: str, table: str = "tagged_relay",
+def tagged_table_relay(spark: SparkSession, data_dir: str, table: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Stream records into a named table, adding the micro-batch that wrote them.
 
     The table is partitioned by ``batch_id`` and each batch overwrites only its own
-    partition, so a retried batch replaces rather than duplicates its rows.
+    partition, so a retried batch replaces rather than duplicates its rows. The table is
+    created if missing and never dropped; a restart on the same folder finds its earlier
+    batches. Without a name, it gets one of its own for the output folder.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "relay")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} (tag string, time timestamp, record string, batch_id bigint) "
+    table = table or table_name("tagged_relay", out)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (tag string, time timestamp, record string, batch_id bigint) "
               f"USING parquet PARTITIONED BY (batch_id) LOCATION '{out}/table'")
+    if is_dir(spark, f"{out}/table"):
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("tag", "time", "record", F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        batch.select("tag", "time", "record").createOrReplaceTempView("relay_batch")
+        batch.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION (batch_id = {batch_id}) SELECT * FROM relay_batch")
 
     for_each_batch(stream_table(spark, data_dir, "tagged_records"), write, f"{out}/_checkpoint")
     return spark.read.table(table).select("tag", "time", "record", "batch_id")

@@ -42,10 +42,13 @@ FROM topic_records
 
 
 def topic_regex_select(spark: SparkSession, data_dir: str, assign=None, subscribe=None,
-                       pattern: str | None = "(posts|tweets)") -> DataFrame:
-    """Records chosen by exactly one of an assignment, a topic list or a whole-name pattern."""
-    if assign is not None or subscribe is not None:
-        pattern = None
+                       pattern: str | None = None) -> DataFrame:
+    """Records chosen by exactly one of an assignment, a topic list or a whole-name pattern.
+
+    Without any of them, posts and tweets are chosen; with more than one the job fails.
+    """
+    if assign is None and subscribe is None and pattern is None:
+        pattern = "(posts|tweets)"
     return select_records(_records(spark, data_dir), assign=assign, subscribe=subscribe,
                           pattern=pattern).select(*RECORD_COLS)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.jsonx import utf8
 from eventide.functions.text import split_non_word, split_spaces
-from eventide.session import prepare, work_dir
+from eventide.session import prepare, table_name, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import stream_table
 from eventide.streaming.runner import complete_to_files, finish, for_each_batch, read_latest_batch
@@ -201,13 +201,16 @@ SELECT "partition", "offset", CAST(i - 1 AS INTEGER) AS pos, key_text, ws[i] AS
 FROM w, range(1, len(ws) + 1) t(i)"""
 
 
-def lines_table_sink(spark: SparkSession, data_dir: str, table: str = "lines_records",
+def lines_table_sink(spark: SparkSession, data_dir: str, table: str | None = None,
                      out_dir: str | None = None) -> DataFrame:
-    """Stream the lines topic into a named table, then count its records per partition in batch."""
+    """Stream the lines topic into a named table, then count its records per partition in batch.
+
+    The table is created if missing and never dropped; without a name, it gets one of its own for the output folder.
+    """
     prepare(spark)
     out = out_dir or work_dir(spark, "lines-table")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} (key_text string, value_text string, partition int, offset bigint, "
+    table = table or table_name("lines_records", out)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (key_text string, value_text string, partition int, offset bigint, "
               f"timestamp timestamp) USING parquet LOCATION '{out}/table'")
     lines = _line_stream(spark, data_dir).select("key_text", F.col("line").alias("value_text"), "partition",
                                                  "offset", "timestamp")

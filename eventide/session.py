@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,11 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/eventide/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def table_name(prefix: str, out: str) -> str:
+    """A table name that belongs to one output folder, so runs never meet each other's tables."""
+    return f"{prefix}_{zlib.crc32(out.encode()):08x}"
+
+
 def ship_code(spark: SparkSession) -> None:
     """Make this package importable by Python workers (what ``--py-files`` does).
 

@@ -38,12 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     path = table_path(data_dir, name)
     from pathlib import PurePosixPath
     p = PurePosixPath(path)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.name).parquet(str(p.parent))
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

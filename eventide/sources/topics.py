@@ -66,7 +66,7 @@ def select_records(df: DataFrame, assign: Sequence[tuple[str, int]] | None = Non
         return df.where(cond)
     if subscribe is not None:
         return df.where(F.col("topic").isin(list(subscribe)))
-    return df.where(F.col("topic").rlike(f"^(?:{pattern})$"))
+    return df.where(F.col("topic").rlike(rf"^(?:{pattern})\z"))
 
 
 def offset_range(df: DataFrame, topic: str, start: Mapping[int, int] | None = None,

@@ -18,7 +18,7 @@ def small(data_root):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, signed result."""
+    """MurmurHash3, x86, 32 bits, unsigned."""
     c1, c2, h = 0xCC9E2D51, 0x1B873593, seed
     n = len(data) // 4 * 4
     for i in range(0, n, 4):
@@ -29,22 +29,20 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
         h ^= k
         h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
         h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    # Spark hashes each trailing byte as a whole block (its own variant of the tail).
-    for b in data[n:]:
-        k = (b if b < 128 else b - 256) & 0xFFFFFFFF
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
+    k = (int.from_bytes(data[n:], "little") * c1) & 0xFFFFFFFF
+    k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
+    h ^= (k * c2) & 0xFFFFFFFF
     h ^= len(data)
     h ^= h >> 16
     h = (h * 0x85EBCA6B) & 0xFFFFFFFF
     h ^= h >> 13
     h = (h * 0xC2B2AE35) & 0xFFFFFFFF
     h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h
+    return h
+
+
+def test_murmur3_published_values():
+    assert [murmur3_32(t, 0) for t in (b"", b"test", b"Hello, world!")] == [0, 0xBA6BD213, 0xC0363E43]
 
 
 def test_hashed_term_counts_brute_force(spark, small):
@@ -57,7 +55,8 @@ def test_hashed_term_counts_brute_force(spark, small):
             continue
         for tok in re.split(r"[^A-Za-z0-9_]+", content.lower()):
             if tok and tok not in stops:
-                want[murmur3_32(tok.encode()) % 20] += 1
+                h = murmur3_32(tok.encode())
+                want[(h - (1 << 32) if h >= 1 << 31 else h) % 20] += 1
     assert got == want
 
 
