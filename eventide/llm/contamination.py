@@ -150,22 +150,28 @@ def _random(words: int, noise: int) -> np.ndarray:
     return np.random.default_rng(5).normal(size=(words, noise))
 
 
-def _in_order(item: np.ndarray, passage: np.ndarray) -> int:
-    """Length of the longest common subsequence, a bit per item word."""
+def _places(item: np.ndarray) -> dict[int, int]:
+    """By word, a bit for each of its places in the item."""
     places: dict[int, int] = {}
     for i, word in enumerate(item.tolist()):
         places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    return places
+
+
+def _in_order(places: dict[int, int], length: int, passage: list[int]) -> int:
+    """Length of the longest common subsequence, a bit per item word."""
+    full = (1 << length) - 1
     row = full
-    for word in passage.tolist():
-        hit = row & places.get(word, 0)
-        if hit:
+    for word in passage:
+        if word in places:
+            hit = row & places[word]
             row = (row + hit | row - hit) & full
-    return len(item) - row.bit_count()
+    return length - row.bit_count()
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     items = shared.value
+    words, answers = ([(_places(own), len(own)) for own in texts] for texts in (items.words, items.answers))
     for part, codes, starts in _chunks(batches, 2):
         best: dict[tuple[int, int], tuple] = {}
         for reach in np.unique(items.reach):
@@ -178,11 +184,11 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
             cosine = latent @ items.latent[own].T
             for p, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
                 item = own[i]
-                passage = codes[begin[p]:min(begin[p] + 2 * reach, starts[doc[p] + 1])]
-                share = _in_order(items.words[item], passage) / len(items.words[item])
+                passage = codes[begin[p]:min(begin[p] + 2 * reach, starts[doc[p] + 1])].tolist()
+                share = _in_order(*words[item], passage) / words[item][1]
                 if share < PARAPHRASE:
                     continue
-                answer = _in_order(items.answers[item], passage) / max(len(items.answers[item]), 1)
+                answer = _in_order(*answers[item], passage) / max(answers[item][1], 1)
                 if share >= VERBATIM or answer >= ANSWER:
                     found = (share, answer, float(cosine[p, i]), int(begin[p] - starts[doc[p]]))
                     key = (int(doc[p]), int(item))
