@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions.numbers import ipv4_to_long
-from eventide.operators.relational import checked_broadcast
 
 PLACE_COLUMNS = ["country_code", "country", "city", "lat", "lon"]
 # Bits kept in the join key: blocks are cut into /16 prefixes.
@@ -26,13 +25,13 @@ def geoip_enrich(df: DataFrame, address: str, blocks: DataFrame) -> DataFrame:
     address's /16 prefix: the join is an equi-join on the prefix with a
     ``between`` test, each block split across the prefixes it covers. Blocks are
     disjoint, so an address meets at most one block and the row count is kept.
-    The block table is broadcast only after its size is checked; a larger one is
+    Spark broadcasts a block table below its byte threshold; a larger one is
     joined by shuffle, where adaptive execution splits a hot prefix.
     """
     num = "__ipnum"
     left = df.withColumn(num, ipv4_to_long(F.col(address))).withColumn(
         "__prefix", F.shiftright(F.col(num), PREFIX_SHIFT))
-    right = checked_broadcast(prefix_blocks(blocks))
+    right = prefix_blocks(blocks)
     cond = ((left["__prefix"] == right["__prefix"]) & (left[num] >= right["first_ip"]) & (left[num] <= right["last_ip"]))
     joined = left.join(right, cond, "left")
     return joined.select(*[left[c] for c in df.columns], *[right[c] for c in PLACE_COLUMNS])

@@ -68,12 +68,6 @@ def kmeans_update(assigned: DataFrame, vec: str, centres: DataFrame, k: int) ->
                     F.coalesce("mean", "old").alias("vector")))
 
 
-def centres_row(centre_rows: DataFrame) -> DataFrame:
-    """One row holding the centres array, in centre-index order."""
-    return centre_rows.agg(F.transform(F.array_sort(F.collect_list(F.struct("centre", "vector"))),
-                                       lambda s: s["vector"]).alias("centres"))
-
-
 # ---------------------------------------------------------------- thresholds
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from eventide.functions.jsonx import is_json_object, utf8
 from eventide.functions.text import analyze, clean_terms
 from eventide.functions.times import parse_iso_instant, parse_tweet_time
-from eventide.operators.relational import attach_row, checked_broadcast
+from eventide.operators.relational import attach_row
 
 # Fields read from a post object; everything else in the payload is ignored.
 POST_SCHEMA = "id string, created_at string, content string, language string, account struct<acct string>"
@@ -101,40 +101,22 @@ def lexicon_sentiment(posts: DataFrame, lexicon: DataFrame, text: str = "content
                       keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Sum of lexicon weights over every token occurrence, labelled by its sign.
 
-    Tokens are exploded with only the row keys, matched against the lexicon with a
-    hash join (the lexicon is broadcast when its size check passes), summed per row
+    Tokens are exploded with only the row keys, matched against the lexicon with an
+    equi-join (Spark broadcasts a lexicon below its byte threshold), summed per row
     with partial aggregation, and joined back; rows without a matching token score 0.
     ``keys`` must identify a row.
     """
     tokens = posts.select(*keys, F.explode(analyze(text)).alias("term"))
-    sums = (tokens.join(checked_broadcast(lexicon), "term", "inner")
+    sums = (tokens.join(lexicon, "term", "inner")
             .groupBy(*keys).agg(F.sum("weight").alias("__score")))
     scored = posts.join(sums, list(keys), "left").withColumn("score", F.coalesce("__score", F.lit(0.0))).drop("__score")
     return scored.withColumn("label", F.when(F.col("score") > 0, "positive")
                              .when(F.col("score") < 0, "negative").otherwise("neutral"))
 
 
-def lexicon_sentiment_inline(posts: DataFrame, lexicon: DataFrame, text: str = "content") -> DataFrame:
-    """The same score computed in place from a map of the lexicon, for append-mode streams.
-
-    No shuffle, but each token lookup scans the map, so keep it to small lexicons.
-    """
-    lex_map = lexicon.agg(F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("lex"))
-    scored = attach_row(posts, lex_map).withColumn(
-        "score", F.aggregate(F.transform(analyze(text), lambda t: F.coalesce(F.col("lex")[t], F.lit(0.0))),
-                             F.lit(0.0), lambda acc, w: acc + w)).drop("lex")
-    scored = scored.withColumn("score", F.coalesce("score", F.lit(0.0)))
-    return scored.withColumn("label", F.when(F.col("score") > 0, "positive")
-                             .when(F.col("score") < 0, "negative").otherwise("neutral"))
-
-
 def keyword_matches(posts: DataFrame, keywords: DataFrame, text: str = "content") -> DataFrame:
     """Posts with at least one token equal to a tracked keyword; ``matched`` lists them."""
     kw = keywords.agg(F.collect_set("term").alias("kw"))
     found = attach_row(posts, kw).withColumn(
         "matched", F.array_sort(F.array_intersect(F.array_distinct(analyze(text)), F.col("kw")))).drop("kw")
     return found.where(F.size("matched") > 0)
-
-
-def tweet_time(created_at: Column, timestamp_ms: Column) -> Column:
-    return parse_tweet_time(created_at, timestamp_ms)

@@ -7,20 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-# Largest lookup (rows) that is shipped whole to every task; bigger ones are shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only when the side is proven small; otherwise leave it to a shuffle join.
-
-    The check is a bounded count (it stops reading after ``max_rows + 1`` rows).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row result (a global aggregate) to every row.
 

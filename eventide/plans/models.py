@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.text import split_whitespace, word_tokens
 from eventide.operators import ml as M
 from eventide.operators.posts import decode_posts, decode_tweets, term_set
-from eventide.operators.relational import checked_broadcast, sample_n
+from eventide.operators.relational import sample_n
 from eventide.session import prepare, table_name, work_dir
 from eventide.sources.tables import read_table, stream_table, table_path
 from eventide.streaming.runner import finish
@@ -166,7 +166,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     """Token occurrences per hashed feature bucket (MurmurHash3 x86 32, seed 42, mod n)."""
     docs = _training(spark, data_dir).where(F.col("content").isNotNull())
     toks = docs.select(F.explode(word_tokens("content")).alias("term"))
-    kept = toks.join(checked_broadcast(_stop_it(spark, data_dir)), "term", "left_anti")
+    kept = toks.join(_stop_it(spark, data_dir), "term", "left_anti")
     terms = kept.groupBy(F.array("term").alias("terms")).agg(F.count(F.lit(1)).alias("n"))
     hashed = HashingTF(inputCol="terms", outputCol="tf", numFeatures=n).transform(terms)
     counts = hashed.groupBy((F.array_position(vector_to_array("tf"), F.lit(1.0)) - 1).cast("int").alias("bucket")).agg(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from eventide.operators import posts as P
 from eventide.operators import search as S
 from eventide.operators.feed import extract_feed
-from eventide.operators.relational import checked_broadcast
 from eventide.session import prepare, work_dir
 from eventide.sinks.topics import publish_batch
 from eventide.sources.tables import read_table, stream_table
@@ -190,7 +189,7 @@ def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     # offsets: text before the first match, plus every earlier match and the text after it
     w = Window.partitionBy("partition", "offset").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("before", F.coalesce(F.sum(F.col("mlen") + F.col("rlen")).over(w), F.lit(0)))
-    label_df = checked_broadcast(spark.createDataFrame(sorted(labels.items()), "chunk string, label string"))
+    label_df = spark.createDataFrame(sorted(labels.items()), "chunk string, label string")
     out = spans.select("partition", "offset", (F.col("head") + F.col("before")).cast("int").alias("begin"),
                        (F.col("head") + F.col("before") + F.col("mlen")).cast("int").alias("end"), "chunk")
     return out.join(label_df, "chunk").select("partition", "offset", "begin", "end", "chunk", "label")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.functions.jsonx import utf8
 from eventide.functions.text import analyze, split_spaces
 from eventide.operators import posts as P
-from eventide.operators.relational import (arg_max, checked_broadcast, cogroup_lists, group_count,
+from eventide.operators.relational import (arg_max, cogroup_lists, group_count,
                                            sample_fraction, sample_n, top_ranked)
 from eventide.session import prepare
 from eventide.sources.tables import read_table
@@ -358,7 +358,7 @@ def line_top_terms(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     """The ``k`` most frequent analysed terms of the lines, stop words left out."""
     stops = P.term_set(read_table(spark, data_dir, "word_lists"), "stop_en", "stop_it")
     terms = _lines(spark, data_dir).select(F.explode(analyze("line")).alias("term"))
-    kept = terms.join(checked_broadcast(stops), "term", "left_anti")
+    kept = terms.join(stops, "term", "left_anti")
     counts = group_count(kept, "term")
     return top_ranked(counts, k, [F.col("n").desc(), F.col("term")]).select("rank", "term", "n")
 

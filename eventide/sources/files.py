@@ -77,13 +77,3 @@ def stream_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", fmt:
 def stream_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream of JSON-lines files with a declared schema; the checkpoint keeps the read position."""
     return spark.readStream.schema(schema).json(path)
-
-
-def rate_stream(spark: SparkSession, rows_per_second: int = 100, rows_per_batch: int | None = None) -> DataFrame:
-    """Generated ``timestamp, value`` rows counting from 0, by rate or a fixed number per micro-batch.
-
-    For load tests of stream jobs; real inputs come from files or topics.
-    """
-    if rows_per_batch:
-        return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
-    return spark.readStream.format("rate").option("rowsPerSecond", str(rows_per_second)).load()
