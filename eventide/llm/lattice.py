@@ -175,19 +175,18 @@ def _count_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterat
         unit = _unit(group["vector"].to_pylist())
         own = np.flatnonzero(home)
         total = np.zeros(len(own), np.int64)
-        for block in np.array_split(np.flatnonzero(~home), (~home).sum() // 1000 + 1):
+        for block in np.array_split(np.arange(len(ids)), len(ids) // 1000 + 1):
             near = (unit[own] @ unit[block].T >= min_cosine) & (ids[own][:, None] != ids[block])
             total += near @ copies[block]
         yield pa.RecordBatch.from_arrays([pa.array(ids[own]), pa.array(total)], ["id", "others"])
 
 
 def _in_parts(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
-    """Deal rows at home in large groups over parts; the others meet every part."""
+    """Split large groups into parts. Every row goes to all parts, so each pair meets; it is at home in one of them at most."""
     large = sizes.where(F.col("n") > PART).select(key, F.ceil(F.col("n") / PART).cast("int").alias("parts"))
     parts = F.coalesce("parts", F.lit(1))
-    dealt = rows.join(large, key, "left").withColumn("part", F.explode(
-        F.when(F.col("home"), F.array(F.pmod(F.xxhash64("id"), parts).cast("int"))).otherwise(
-            F.sequence(F.lit(0), parts - 1)))).drop("parts")
+    dealt = rows.join(large, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).withColumn(
+        "home", F.col("home") & (F.col("part") == F.pmod(F.xxhash64("id"), parts))).drop("parts")
     first = [key, "part"]
     return dealt.select(*first, *(c for c in dealt.columns if c not in first)).repartition(*first).sortWithinPartitions(*first)
 
@@ -215,7 +214,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     components = save(connected_components(links, "a", "b"), "vectors")
 
     members = classes.join(components.withColumnRenamed("node", "id"), "id").select(
-        "component", "id", "copies", "vector", F.explode(F.array(F.lit(True), F.lit(False))).alias("home"))
+        "component", "id", "copies", "vector", F.lit(True).alias("home"))
     sizes = components.groupBy("component").agg(F.count("*").alias("n"))
     others = _in_parts(members, "component", sizes).mapInArrow(
         partial(_count_links, min_cosine=min_cosine), "id long, others long")

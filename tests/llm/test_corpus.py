@@ -131,6 +131,14 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(r.kept == (r.component_id == r.vec_id) for r in got) and {r.component_id for r in got if 140 <= r.vec_id < 150} == {1}
 
 
+def test_vectors_of_a_split_cell_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(lattice, "PART", 5)
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=16) + draw.normal(size=(40, 16)) * 1e-4
+    got = lattice.link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert len(got) == 40 and {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
 def test_languages_on_held_out_texts(spark):
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sche", "ung", "ver", "keit"], "ru": ["да", "нет", "мы", "вот"]}
     text = lambda lang, n: " ".join("".join(DRAW.choices(parts[lang], k=3)) for _ in range(n))
