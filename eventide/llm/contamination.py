@@ -3,9 +3,10 @@
 The items are the stated query set; every document is searched. Documents are
 first written as the item words they hold. Passages become TF-IDF vectors over the
 informative item words, and a randomised SVD, summed up by Spark over all passages,
-gives the latent space in which passages and items are compared by cosine. A
-candidate counts only if the item's words stand in it in order: nearly all of them,
-or most of them together with the item's answer.
+gives the latent space in which passages and items are compared by cosine. An item
+is found if its words stand in a passage in order: nearly all of them, or most of
+them together with the item's answer. Every passage that holds enough of the item's
+rarer words for that is checked, whatever its cosine.
 """
 
 from __future__ import annotations
@@ -19,13 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import column_type, save, split_words
+from eventide.llm.common import column_type, gather, save, split_words
 from eventide.session import ship_code
 from eventide.sources.tables import read_table
 
 #: Latent dimensions, and further ones for the sketch.
 DIMENSIONS, SPARE = 96, 16
-MIN_COSINE = 0.35
 #: Share of an item's words in order: by itself, and if the answer is there too.
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.75
 #: Words in more than this share of documents inform little; each item keeps its rarest ones all the same.
@@ -58,6 +58,28 @@ class Items:
             informative[rare[np.argsort(docs_with[rare], kind="stable")[:RAREST]]] = True
         informative[0] = False
         self.weight = np.where(informative, np.log((1 + docs) / (1 + docs_with)) + 1, 0)
+        self._index(docs_with)
+
+    def _index(self, docs_with: np.ndarray) -> None:
+        """Each item's rarer words, and how many of them any passage has that holds the item.
+
+        At most ``spare`` words of an item may be missing. So of its ``spare + needed`` rarest
+        words, repeated ones included, at least ``needed`` are there. Two are needed at least.
+        """
+        words, times, sizes, self.needed = [], [], [], np.zeros(len(self.words), np.int64)
+        for i, own in enumerate(self.words):
+            least = int(np.ceil(PARAPHRASE * len(own) - 1e-9))
+            self.needed[i] = max(2, (least + 1) // 2)
+            rarest = own[np.lexsort((own, docs_with[own]))][:len(own) - least + self.needed[i]]
+            found, n = np.unique(rarest, return_counts=True)
+            words.append(found)
+            times.append(n)
+            sizes.append(len(found))
+        words = np.concatenate(words)
+        self.entry_item, self.entry_times = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(times)
+        self.entries = np.argsort(words, kind="stable")
+        self.entries_of = np.bincount(words, minlength=len(docs_with))
+        self.first_entry = np.cumsum(self.entries_of) - self.entries_of
 
     def project(self, basis: np.ndarray) -> None:
         self.basis = (basis * self.weight[:, None]).astype(np.float32)
@@ -150,6 +172,29 @@ def _random(words: int, noise: int) -> np.ndarray:
     return np.random.default_rng(5).normal(size=(words, noise))
 
 
+def _candidates(codes: np.ndarray, starts: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:
+    """Document, first word and item of each passage that holds enough of the item's rarer words.
+
+    Passages have twice the item's reach and overlap by half, as in ``_passages``.
+    """
+    at = np.flatnonzero(items.entries_of[codes])
+    sizes = items.entries_of[codes[at]]
+    entry = items.entries[gather(np.arange(len(items.entries)), items.first_entry[codes[at]], sizes)]
+    doc = np.searchsorted(starts, at, "right") - 1
+    doc, place = np.repeat(doc, sizes), np.repeat(at - starts[doc], sizes)
+    step = place // items.reach[items.entry_item[entry]]
+    width = int(step.max()) + 1 if len(step) else 1
+    # Sorted by passage and then by item, each word once.
+    held = np.unique(np.concatenate([(doc * width + s) * len(items.entries) + entry for s in (step, np.maximum(step - 1, 0))]))
+    passage, entry = held // len(items.entries), held % len(items.entries)
+    item = items.entry_item[entry]
+    lead = np.flatnonzero(np.concatenate([[True], (np.diff(passage) != 0) | (np.diff(item) != 0)])[:len(held)])
+    words = np.add.reduceat(items.entry_times[entry], lead) if len(lead) else lead
+    lead = lead[words >= items.needed[item[lead]]]
+    doc, item = passage[lead] // width, item[lead]
+    return doc, starts[doc] + passage[lead] % width * items.reach[item], item
+
+
 def _places(item: np.ndarray) -> dict[int, int]:
     """By word, a bit for each of its places in the item."""
     places: dict[int, int] = {}
@@ -174,25 +219,18 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
     words, answers = ([(_places(own), len(own)) for own in texts] for texts in (items.words, items.answers))
     for part, codes, starts in _chunks(batches, 2):
         best: dict[tuple[int, int], tuple] = {}
-        for reach in np.unique(items.reach):
-            own = np.flatnonzero(items.reach == reach)
-            at, doc, begin, first, last = _passages(codes, starts, items.weight, int(reach))
-            if not len(doc):
+        for doc, begin, item in zip(*(found.tolist() for found in _candidates(codes, starts, items))):
+            passage = codes[begin:min(begin + 2 * items.reach[item], starts[doc + 1])]
+            held = passage.tolist()
+            share = _in_order(*words[item], held) / words[item][1]
+            if share < PARAPHRASE:
                 continue
-            latent = _vectors(items.basis, codes, at, first, last)
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            cosine = latent @ items.latent[own].T
-            for p, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
-                item = own[i]
-                passage = codes[begin[p]:min(begin[p] + 2 * reach, starts[doc[p] + 1])].tolist()
-                share = _in_order(*words[item], passage) / words[item][1]
-                if share < PARAPHRASE:
-                    continue
-                answer = _in_order(*answers[item], passage) / max(answers[item][1], 1)
-                if share >= VERBATIM or answer >= ANSWER:
-                    found = (share, answer, float(cosine[p, i]), int(begin[p] - starts[doc[p]]))
-                    key = (int(doc[p]), int(item))
-                    best[key] = max(best.get(key, found), found)
+            answer = _in_order(*answers[item], held) / max(answers[item][1], 1)
+            if share >= VERBATIM or answer >= ANSWER:
+                latent = items.basis[passage].sum(0, dtype=np.float64)
+                cosine = latent @ items.latent[item] / max(np.linalg.norm(latent), 1e-9)
+                found = (share, answer, float(cosine), int(begin - starts[doc]))
+                best[doc, item] = max(best.get((doc, item), found), found)
         if best:
             rows = pa.array([d for d, _ in best])
             share, answer, cosine, start = zip(*best.values())

@@ -173,6 +173,13 @@ def test_benchmark_leaks(spark):
     assert contamination.drop_leaking(table(spark, texts), benchmark).count() == len(texts) - 3
 
 
+def test_items_among_repeated_words_are_found(spark):
+    items = [prose(17), "banner " + prose(16)]
+    texts = [f"{'banner ' * 70}{items[0]}{' banner' * 70}"] + [prose(100) for _ in range(60)]
+    found = contamination.find_leaks(table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.id, r.item_id) for r in found} == {(0, 0)}
+
+
 def test_scores_and_their_counts(spark):
     texts = ODD[:12] + [prose(60) for _ in range(80)]
     taught = lambda i: i % 4 != 1
