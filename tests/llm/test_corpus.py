@@ -198,6 +198,15 @@ def test_scores_and_their_counts(spark):
     assert sum(again[i].score for i in range(13, len(texts), 4)) > sum(again[len(texts) + k].score for k in range(len(shuffled)))
 
 
+def test_rarer_subwords_keep_their_own_likelihood(spark):
+    ranks = bpe.read_ranks(bpe.default_ranks_path())
+    words = [w[1:].decode() for w in sorted(ranks, key=ranks.get) if re.fullmatch(rb" [a-z]{4,}", w)][:1202]
+    *frequent, known, unknown = words
+    texts = [" ".join(frequent)] * 9 + [" ".join([known] * 5), known, unknown]
+    got = {r.doc_id: r.score for r in scoring.score_texts(table(spark, texts), lambda i: i < 10, bpe.default_ranks_path()).collect()}
+    assert got[10] > got[11] + 0.5
+
+
 @pytest.mark.parametrize("rows", [0, len(ODD)])
 def test_stages_keep_the_columns(spark, tmp_path, rows):
     docs = table(spark, ODD).limit(rows)
