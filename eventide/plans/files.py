@@ -18,6 +18,9 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import append_files, run_available
 from eventide.plans.models import TRAINING_SCHEMA
 
+#: Log lines a file holds at most, so that it can be read as one value.
+LINES_PER_FILE = 100_000
+
 
 def scan_text(spark: SparkSession, data_dir: str, min_partitions: int = 4) -> DataFrame:
     """Access-log lines written as text files and read back, one row per line."""
@@ -103,12 +106,17 @@ def scan_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log lines written one file per source, read back one record per file."""
+    """Log lines written by source in files of bounded length, read back one record per file.
+
+    A large source is spread over several tasks, and each file holds its lines in their order.
+    """
     prepare(spark)
     out = work_dir(spark, "whole")
     lines = read_table(spark, data_dir, "access_lines")
-    lines.select(F.col("line").alias("value"), F.regexp_replace("source_path", "[^A-Za-z0-9]+", "_").alias("src")) \
-        .repartition("src").write.partitionBy("src").text(out)
+    lines.select(F.col("line").alias("value"), F.regexp_replace("source_path", "[^A-Za-z0-9]+", "_").alias("src"),
+                 F.monotonically_increasing_id().alias("place")) \
+        .repartitionByRange("src", "place").sortWithinPartitions("src", "place").drop("place") \
+        .write.partitionBy("src").option("maxRecordsPerFile", LINES_PER_FILE).text(out)
     return R.read_whole_files(spark, out)
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import models, numbers, postindex, relational_sinks, topics, wordstreams
+from eventide.plans import files, models, numbers, postindex, relational_sinks, topics, wordstreams
 from eventide.session import work_dir
 
 
@@ -209,3 +209,12 @@ def test_jdbc_batch_retry_is_harmless(spark):
     append_batch_with_ids(batch.limit(2), 1, url, "posts", ["partition", "offset"], keep)
     ids = [r[0] for r in spark.read.jdbc(url, "posts").select("id").collect()]
     assert len(ids) == 7 and len(set(ids)) == 7
+
+
+def test_whole_files_of_a_large_source_stay_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LINES_PER_FILE", 100, raising=False)
+    lines = [(f"line {i}", "/var/log/a.log" if i % 10 else "/var/log/b.log") for i in range(3000)]
+    spark.createDataFrame(lines, "line string, source_path string").write.parquet(f"{tmp_path}/access_lines.parquet")
+    found = [r.content.splitlines() for r in files.scan_whole_files(spark, str(tmp_path)).collect()]
+    assert max(map(len, found)) <= 100
+    assert sorted(line for own in found for line in own) == sorted(line for line, _ in lines)
