@@ -130,6 +130,17 @@ def _runs(at, row, starts, ids, keys) -> Iterator[pa.RecordBatch]:
              pa.array(n.astype(np.int32)), pa.nulls(len(begin), pa.binary())], NAMES)
 
 
+def _joined(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of binary values, and their bytes one after the other, from all chunks."""
+    sizes, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
+    for body in column.chunks:
+        if len(body):
+            ends = np.frombuffer(body.buffers()[1], "<i4")[body.offset:body.offset + len(body) + 1]
+            sizes.append(np.diff(ends))
+            parts.append(np.frombuffer(body.buffers()[2], np.uint8)[ends[0]:ends[-1]])
+    return np.concatenate(sizes), np.concatenate(parts)
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -137,13 +148,11 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if known.any():
             yield batch.filter(pa.array(known)).select(["id", "key", "start", "n"])
         held.append(batch.filter(pa.array(~known)))
-    table = pa.Table.from_batches(held).combine_chunks() if held else None
+    table = pa.Table.from_batches(held) if held else None
     if not table or not len(table):
         return
-    body = table["windows"].chunk(0)
-    ends = np.frombuffer(body.buffers()[1], "<i4")[body.offset:body.offset + len(body) + 1]
-    raw = np.frombuffer(body.buffers()[2], np.uint8)[ends[0]:ends[-1]].reshape(-1, 6)
-    sizes = np.diff(ends) // 6
+    sizes, raw = _joined(table["windows"])
+    sizes, raw = sizes // 6, raw.reshape(-1, 6)
     windows = np.zeros((len(raw), 8), np.uint8)
     windows[:, :6] = raw
     seeds, ids, keys, begin = (table[c].to_numpy() for c in ("seed", "id", "key", "start"))

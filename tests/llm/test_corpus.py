@@ -8,6 +8,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -105,6 +106,12 @@ def test_repeated_passages(spark):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), len(gone), kept)
 
 
+def test_windows_of_all_chunks_are_read():
+    chunks = pa.chunked_array([pa.array([b"", b"abcdef"])[1:], pa.array([], pa.binary()), pa.array([b"ghijkl" * 2, b"mnopqr"])])
+    sizes, raw = substrings._joined(chunks)
+    assert sizes.tolist() == [6, 12, 6] and raw.tobytes() == b"abcdefghijklghijklmnopqr"
+
+
 def test_recurring_templates_go(spark):
     texts = [f"{prose(20)}\nPage {i} of {2 * i} pages in this set\n{prose(15)}" for i in range(20)] + ODD
     got = {r.doc_id: r for r in templates.drop_recurring_lines(table(spark, texts)).collect()}
