@@ -205,6 +205,15 @@ def test_scores_and_their_counts(spark):
     assert sum(again[i].score for i in range(13, len(texts), 4)) > sum(again[len(texts) + k].score for k in range(len(shuffled)))
 
 
+def test_all_windows_are_trained_on():
+    model = scoring.Model(np.ones(2000))
+    model.weights = scoring.new_weights(scoring.TOKENS)
+    texts = pa.array([np.arange(n, dtype="<u2").tobytes() for n in (3, 500, 70)])
+    shared = type("Shared", (), {"value": model})
+    trained = pa.Table.from_batches(scoring._refined(iter([pa.record_batch([texts], ["subwords"])]), shared, 1999))
+    assert np.frombuffer(trained["weights"][-1].as_py())[-1] == 1 + 21 + 3
+
+
 def test_rarer_subwords_keep_their_own_likelihood(spark):
     ranks = bpe.read_ranks(bpe.default_ranks_path())
     words = [w[1:].decode() for w in sorted(ranks, key=ranks.get) if re.fullmatch(rb" [a-z]{4,}", w)][:1202]
