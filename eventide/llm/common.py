@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.session import work_dir
@@ -84,3 +84,29 @@ def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
     return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
+
+
+def in_order(df: DataFrame, order: list, label: str, *columns) -> DataFrame:
+    """``columns`` of ``df`` written in the given total order, with ``at``, which grows along it.
+
+    The rows are cut into ranges of the order, so rows that share a leading key may
+    lie in several of them. Inside a range ``at`` goes up by one from row to row.
+    """
+    ranges = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
+    return save(ranges.select(*columns, F.monotonically_increasing_id().alias("at")), label)
+
+
+def range_starts(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys, range, start, total``: ``at - start`` numbers the rows of each key from 0.
+
+    ``rows`` comes from :func:`in_order`, ordered by ``keys`` first. There is one row for each key and range it lies in.
+    """
+    spans = rows.groupBy(*keys, range_of("at").alias("range")).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    return spans.select(*keys, "range", (F.col("first") - F.coalesce(F.sum("n").over(before), F.lit(0))).alias("start"),
+                        F.sum("n").over(Window.partitionBy(*keys)).alias("total"))
+
+
+def range_of(at: str) -> Column:
+    """The range a row lies in, by its ``at`` of :func:`in_order`."""
+    return F.shiftright(at, 33)
