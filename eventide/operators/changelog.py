@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions.jsonx import utf8
 
-STATE_COLUMNS = ["key", "value", "timestamp", "partition", "offset"]
-
-
 def latest_per_key(records: DataFrame) -> DataFrame:
     """Per non-null key, the record with the latest (timestamp, partition, offset).
 
@@ -36,11 +33,3 @@ def profile_table(state: DataFrame) -> DataFrame:
     parsed = F.from_json(text, PROFILE_SCHEMA)
     return live.select(utf8("key").alias("account"), text.alias("value_text"),
                        parsed["display_name"].alias("display_name"), parsed["followers"].alias("followers"))
-
-
-def fold_batch(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """New state = latest per key over the previous state plus a batch of records."""
-    rows = batch.select(*STATE_COLUMNS)
-    if previous is not None:
-        rows = previous.select(*STATE_COLUMNS).unionByName(rows)
-    return latest_per_key(rows)

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators.lateness import drop_late
-from eventide.operators.relational import attach_row
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.arrivals import land_arrivals
+from eventide.streaming.changes import running_table
 from eventide.streaming.joins import click_after_join
-from eventide.streaming.runner import append_files, complete_to_files, read_latest_batch
+from eventide.streaming.runner import append_files, read_batches
 
 ARRIVAL = ["received_at", "value"]
 DELAY = "30 minutes"
+EVENT_SCHEMA = "event_kind string, event_ts timestamp, value bigint, user_id double, ad_id double, received_at timestamp"
+PAIR_SCHEMA = "imp_value bigint, click_value bigint, user_id double, ad_id double, imp_ts timestamp, click_ts timestamp"
+# Tasks that share the impressions of one user and ad.
+SPREAD = 8
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,10 +25,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_events")
 
 
-def kept_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Impressions and clicks after dropping rows that arrived more than 30 minutes late,
-    renamed apart (``imp_*`` and ``click_*``)."""
-    kept, _ = drop_late(_events(spark, data_dir), "event_ts", ARRIVAL, DELAY)
+def _sides(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Impressions and clicks, renamed apart (``imp_*`` and ``click_*``)."""
     imps = kept.where(F.col("event_kind") == "impression").select(
         F.col("value").alias("imp_value"), F.col("user_id").alias("imp_user"), F.col("ad_id").alias("imp_ad"),
         F.col("event_ts").alias("imp_ts"))
@@ -33,34 +36,40 @@ def kept_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return imps, clicks
 
 
+def kept_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Impressions and clicks without those more than 30 minutes behind an earlier row of their own kind."""
+    return _sides(drop_late(_events(spark, data_dir), "event_ts", ARRIVAL, DELAY, by=["event_kind"])[0])
+
+
 OUT = ["imp_value", "click_value", "user_id", "ad_id", "imp_ts", "click_ts"]
 
 
 def ad_click_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impression-click pairs of the same user and ad with the click more than 10 s later.
 
-    Late rows are marked in arrival order first; the kept impressions and clicks
-    then land as two folders that are read as two streams and joined by the
-    watermarked stream-stream join (columns renamed apart), so a restart resumes
-    from the checkpoint. With no upper time bound every pair is emitted.
+    A first stream lands new rows and marks those that came late, impressions and
+    clicks each by their own order of arrival. What is kept feeds two streams that are
+    joined. All of them resume from their checkpoints, so rows that arrive between two
+    runs on one folder meet the earlier ones. With no upper time bound every pair is
+    emitted and all kept rows stay in the join's state.
     """
+    prepare(spark)
     out = out_dir or work_dir(spark, "ad-click-join")
-    imps, clicks = kept_sides(spark, data_dir)
-    # "ignore" leaves a landing that exists as it is: rewritten files would look new to the streams.
-    imps.write.mode("ignore").parquet(f"{out}/impressions")
-    clicks.write.mode("ignore").parquet(f"{out}/clicks")
-    i_stream = spark.readStream.schema(imps.schema).parquet(f"{out}/impressions")
-    c_stream = spark.readStream.schema(clicks.schema).parquet(f"{out}/clicks")
-    pairs = click_after_join(i_stream, c_stream, gap_seconds=10, delay=DELAY).select(
+    land_arrivals(stream_table(spark, data_dir, "ad_events"), f"{out}/landed", "event_ts", ARRIVAL, DELAY, ["event_kind"])
+    schema = f"{EVENT_SCHEMA}, late boolean"
+    if not read_batches(spark, f"{out}/landed/rows", schema).head(1):
+        return spark.createDataFrame([], PAIR_SCHEMA)
+    kept = lambda: spark.readStream.schema(schema).parquet(f"{out}/landed/rows").where(~F.col("late"))
+    pairs = click_after_join(_sides(kept())[0], _sides(kept())[1], gap_seconds=10, delay=None, spread=SPREAD).select(
         "imp_value", "click_value", F.col("imp_user").alias("user_id"), F.col("imp_ad").alias("ad_id"),
         "imp_ts", "click_ts")
     append_files(pairs, f"{out}/pairs", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/pairs").select(*OUT)
+    return spark.read.schema(PAIR_SCHEMA).parquet(f"{out}/pairs").select(*OUT)
 
 
 LATE_CTE = """
-ev AS (SELECT *, max(event_ts) OVER (ORDER BY received_at, value ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
-       FROM ad_events),
+ev AS (SELECT *, max(event_ts) OVER (PARTITION BY event_kind ORDER BY received_at, value
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM ad_events),
 kept AS (SELECT * FROM ev WHERE mb IS NULL OR event_ts >= mb - INTERVAL 30 MINUTE),
 imps AS (SELECT value AS imp_value, user_id, ad_id, event_ts AS imp_ts FROM kept WHERE event_kind = 'impression'),
 clicks AS (SELECT value AS click_value, user_id, ad_id, event_ts AS click_ts FROM kept WHERE event_kind = 'click')"""
@@ -115,29 +124,53 @@ FROM imps JOIN clicks ON imps.user_id = clicks.user_id AND imps.ad_id = clicks.a
  AND time_bucket(INTERVAL 10 MINUTE, imp_ts) = time_bucket(INTERVAL 10 MINUTE, click_ts)"""
 
 
-def _late_impressions(spark: SparkSession, data_dir: str):
-    imps = _events(spark, data_dir).where(F.col("event_kind") == "impression")
-    return imps, drop_late(imps, "event_ts", ARRIVAL, DELAY)
+WINDOW_SCHEMA = "ad_id double, window_start timestamp, window_end timestamp, n bigint"
+
+
+def _count_by_hour(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Count impressions per ad and hour on a stream and write each hour's counts once it is complete.
+
+    A batch adds its own counts. Then the hours that the watermark has passed with this
+    batch are summed over all batches; later rows of those hours would be late.
+    """
+    def watermark(batch_id: int) -> int:
+        seen = spark.read.parquet(f"{out}/seen/batch={batch_id}") if batch_id >= 0 else None
+        found = seen.agg(F.unix_micros(F.max("seen") - F.expr(f"INTERVAL {DELAY}"))).first()[0] if seen else None
+        return -(1 << 62) if found is None else found
+
+    def count(kept: DataFrame, batch_id: int) -> None:
+        counts = kept.groupBy("ad_id", F.window("event_ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
+        counts.select("ad_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n").write.mode(
+            "overwrite").parquet(f"{out}/counts/batch={batch_id}")
+        end = F.unix_micros("window_end")
+        passed = read_batches(spark, f"{out}/counts", WINDOW_SCHEMA).where(
+            (end > watermark(batch_id - 1)) & (end <= watermark(batch_id)))
+        passed.groupBy("ad_id", "window_start", "window_end").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(
+            f"{out}/complete/batch={batch_id}")
+
+    prepare(spark)
+    impressions = stream_table(spark, data_dir, "ad_events").where(F.col("event_kind") == "impression")
+    land_arrivals(impressions, out, "event_ts", ARRIVAL, DELAY, ["event_kind"], then=count)
 
 
-def ad_hourly_late_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions per ad and hour under a 30-minute watermark, in append mode.
+def ad_hourly_late_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Impressions per ad and hour from a stream under a 30-minute watermark, each hour written once.
 
     Rows more than 30 minutes behind the impressions received before them are
-    dropped (see :func:`ad_late_report`); a window is emitted once the final
-    watermark has passed its end.
+    dropped (see :func:`ad_late_report`). However the stream is cut into batches,
+    the result is the same.
     """
-    imps, (kept, _) = _late_impressions(spark, data_dir)
-    final_wm = imps.agg((F.max("event_ts") - F.expr(f"INTERVAL {DELAY}")).alias("wm"))
-    counts = kept.groupBy("ad_id", F.window("event_ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.select("ad_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    return attach_row(counts, final_wm).where(F.col("window_end") <= F.col("wm")).drop("wm")
+    out = out_dir or work_dir(spark, "ad-hourly")
+    _count_by_hour(spark, data_dir, out)
+    return read_batches(spark, f"{out}/complete", WINDOW_SCHEMA)
 
 
-def ad_late_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_late_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number of impressions dropped as late by the hourly count."""
-    _, (_, dropped) = _late_impressions(spark, data_dir)
-    return dropped.agg(F.count(F.lit(1)).alias("n_dropped"))
+    out = out_dir or work_dir(spark, "ad-late")
+    _count_by_hour(spark, data_dir, out)
+    totals = read_batches(spark, f"{out}/seen", "event_kind string, seen timestamp, n_late bigint")
+    return totals.agg(F.coalesce(F.max("n_late"), F.lit(0)).cast("bigint").alias("n_dropped"))
 
 
 AD_HOURLY_LATE_COUNT_SQL = """
@@ -157,14 +190,13 @@ SELECT count(*) AS n_dropped FROM ev WHERE mb IS NOT NULL AND event_ts < mb - IN
 
 def ad_tumbling_count(spark: SparkSession, data_dir: str, size: str = "10 minutes",
                       out_dir: str | None = None) -> DataFrame:
-    """Running impressions per ad in 10-minute windows from a stream, no watermark (complete mode)."""
+    """Running impressions per ad in 10-minute windows from a stream, no watermark."""
     prepare(spark)
     out = out_dir or work_dir(spark, "ad-tumbling")
     s = stream_table(spark, data_dir, "ad_events").where(F.col("event_kind") == "impression")
     counts = s.groupBy(F.window("event_ts", size).alias("w"), "ad_id").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "ad_id", "n")
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result")
+    return running_table(counts, ["window_start", "window_end", "ad_id"], f"{out}/result", f"{out}/_checkpoint")
 
 
 AD_TUMBLING_COUNT_SQL = """

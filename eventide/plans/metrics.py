@@ -8,7 +8,7 @@ from eventide.operators.relational import (change_from_previous, field_stats, hi
                                            summary_stats)
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import complete_to_files, read_latest_batch
+from eventide.streaming.changes import running_table
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,18 +38,17 @@ def cpu_threshold_alert(spark: SparkSession, data_dir: str, bound: float = 90.0,
                         out_dir: str | None = None) -> DataFrame:
     """Alert rows for container windows whose mean CPU is above ``bound``, from a stream.
 
-    The windowed average is kept as streaming state in complete mode, so the final
-    result equals the batch one whatever the arrival order; state is one row per
-    container and window.
+    The windowed average is kept as streaming state, so the final result equals the
+    batch one whatever the arrival order; state is one row per container and window.
+    The averages are stored and compared when read, so an alert goes when its average falls.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "cpu-alert")
     s = stream_table(spark, data_dir, "container_metrics")
     agg = s.groupBy("container_name", F.window("sampled_at", size).alias("w")).agg(F.avg("cpu_pct").alias("avg_cpu"))
-    alerts = agg.where(F.col("avg_cpu") > bound).select(
-        "container_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_cpu")
-    complete_to_files(alerts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result")
+    averages = agg.select("container_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_cpu")
+    return running_table(averages, ["container_name", "window_start", "window_end"], f"{out}/result",
+                         f"{out}/_checkpoint").where(F.col("avg_cpu") > bound)
 
 
 CPU_THRESHOLD_ALERT_SQL = """

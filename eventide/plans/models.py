@@ -401,16 +401,16 @@ SELECT (SELECT avg(CASE WHEN (s >= 0.5) = (label = 1) THEN 1.0 ELSE 0.0 END) FRO
 
 
 def stream_top_words(spark: SparkSession, data_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
-    """The most frequent words of post content on the topic stream (running counts, complete mode)."""
-    from eventide.streaming.runner import complete_to_files, read_latest_batch
+    """The most frequent words of post content on the topic stream (running counts)."""
+    from eventide.operators.relational import top_ranked
+    from eventide.streaming.changes import running_table
     prepare(spark)
     out = out_dir or work_dir(spark, "top-words")
     posts = decode_posts(stream_table(spark, data_dir, "topic_records"))
     words = posts.select(F.explode(word_tokens("content")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    from eventide.operators.relational import top_ranked
-    return top_ranked(read_latest_batch(spark, f"{out}/result"), k, [F.col("n").desc(), F.col("word")]).select(
+    found = running_table(counts, ["word"], f"{out}/result", f"{out}/_checkpoint")
+    return top_ranked(found, k, [F.col("n").desc(), F.col("word")]).select(
         "rank", "word", "n")
 
 

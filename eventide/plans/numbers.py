@@ -5,17 +5,18 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.functions.jsonx import utf8
+from eventide.functions.jsonx import is_json_object, utf8
 from eventide.functions.numbers import filter_prime, last_digit, prime_factors_int
 from eventide.session import prepare, ship_code, work_dir
 from eventide.sources.tables import read_table, stream_table
-from eventide.streaming.runner import append_files, complete_to_files, finish, read_latest_batch
+from eventide.streaming.changes import ChangeTable, running_table
+from eventide.streaming.runner import append_files, finish
 
 
 def numbers_of(records: DataFrame) -> DataFrame:
     """``partition, offset, number`` for numbers-topic records whose JSON field
     ``number`` is an integer within 64 bits; any other value drops the record."""
-    rec = records.where(F.col("topic") == "numbers")
+    rec = records.where((F.col("topic") == "numbers") & is_json_object(utf8("value")))
     parsed = rec.select("partition", "offset", F.from_json(utf8("value"), "number bigint").alias("d"))
     return parsed.select("partition", "offset", F.col("d.number").alias("number")).where(F.col("number").isNotNull())
 
@@ -57,11 +58,10 @@ PRIME_FILTER_STREAM_SQL = f"WITH {NUMBERS_CTE}\nSELECT * FROM primes"
 
 
 def prime_digit_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running count of primes by last digit (complete mode over the whole topic)."""
+    """Running count of primes by last digit over the whole topic."""
     out = out_dir or work_dir(spark, "prime-digits")
     counts = _prime_stream(spark, data_dir).groupBy("last_digit").agg(F.count(F.lit(1)).alias("n"))
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result")
+    return running_table(counts, ["last_digit"], f"{out}/result", f"{out}/_checkpoint")
 
 
 PRIME_DIGIT_COUNT_SQL = f"WITH {NUMBERS_CTE}\nSELECT last_digit, count(*) AS n FROM primes GROUP BY 1"
@@ -77,19 +77,13 @@ def prime_sql_views(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Two SQL statements over one streaming view, started together, one checkpoint each."""
     out = out_dir or work_dir(spark, "prime-views")
     _prime_stream(spark, data_dir).createOrReplaceTempView("primes")
-    started = []
-    for name, sql in PRIME_VIEW_QUERIES.items():
-        result = spark.sql(sql)
-
-        def write(batch: DataFrame, batch_id: int, name=name) -> None:
-            batch.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
-        started.append(result.writeStream.outputMode("complete").foreachBatch(write)
-                       .option("checkpointLocation", f"{out}/_checkpoint_{name}")
-                       .trigger(availableNow=True).start())
+    tables = {name: ChangeTable(f"{out}/{name}", ["last_digit"]) for name in PRIME_VIEW_QUERIES}
+    started = [spark.sql(sql).writeStream.outputMode("update").foreachBatch(tables[name].write)
+               .option("checkpointLocation", f"{out}/_checkpoint_{name}").trigger(availableNow=True).start()
+               for name, sql in PRIME_VIEW_QUERIES.items()]
     for q in started:
         finish(q)
-    parts = [read_latest_batch(spark, f"{out}/{name}").select(F.lit(name).alias("query"), "last_digit", "n")
-             for name in PRIME_VIEW_QUERIES]
+    parts = [table.read(spark).select(F.lit(name).alias("query"), "last_digit", "n") for name, table in tables.items()]
     return parts[0].unionByName(parts[1])
 
 

@@ -10,49 +10,30 @@ from eventide.operators.posts import account_handle, decode_posts
 from eventide.session import prepare, work_dir
 from eventide.sinks.topics import publish_batch, read_published
 from eventide.sources.tables import stream_table
+from eventide.streaming.changes import ChangeTable
 from eventide.streaming.runner import for_each_batch
 
 
-def _latest_version_dir(spark: SparkSession, path: str, below: int) -> str | None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
-           if st.getPath().getName().startswith("v=")
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{st.getPath()}/_SUCCESS"))]
-    ids = [i for i in ids if i < below]
-    return f"{path}/v={max(ids)}" if ids else None
+def _state(out_dir: str) -> ChangeTable:
+    """The latest record of each profile key, deletes included so that a late record can't revive one."""
+    return ChangeTable(f"{out_dir}/state", ["key"], ["timestamp", "partition", "offset"])
 
 
-def fold_profiles_stream(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Fold the profiles topic into a versioned table, one new version per micro-batch.
+def profile_changelog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current profile per account: latest record per key wins, a null value deletes.
 
-    Version ``v=<batch>`` is the previous committed version folded with the batch,
-    deletes included; a retried batch rewrites its own version from the same
-    input, so replays are harmless. Returns the folder of the newest version.
+    The topic is folded per micro-batch. A batch writes the keys it holds records of, not
+    the whole table, and a retried batch writes the same again.
     """
-    state_dir = f"{out_dir}/state"
-    rec = stream_table(spark, data_dir, "topic_records").where(F.col("topic") == "profiles")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        prev_dir = _latest_version_dir(spark, state_dir, batch_id)
-        prev = spark.read.parquet(prev_dir) if prev_dir else None
-        C.fold_batch(prev, batch).write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
-
-    for_each_batch(rec, write, f"{out_dir}/_checkpoint")
-    return _latest_version_dir(spark, state_dir, 1 << 62)
-
-
-def profile_changelog_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current profile per account: latest record per key wins, a null value deletes."""
     prepare(spark)
     out = out_dir or work_dir(spark, "profiles")
-    latest = fold_profiles_stream(spark, data_dir, out)
-    if latest is None:
+    state = _state(out)
+    rec = stream_table(spark, data_dir, "topic_records").where(F.col("topic") == "profiles")
+    for_each_batch(rec, lambda batch, batch_id: state.write(C.latest_per_key(batch), batch_id), f"{out}/_checkpoint")
+    found = state.read(spark)
+    if found is None:
         return spark.createDataFrame([], "account string, value_text string, display_name string, followers bigint")
-    return C.profile_table(spark.read.parquet(latest))
+    return C.profile_table(found)
 
 
 PROFILES_CTE = """
@@ -96,16 +77,13 @@ def post_enrich_latest_profile(spark: SparkSession, data_dir: str, out_dir: str
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "enrich")
-    state_dir = f"{out}/state"
+    state = _state(out)
     rec = stream_table(spark, data_dir, "topic_records").where(F.col("topic").isin("posts", "profiles"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prev_dir = _latest_version_dir(spark, state_dir, batch_id)
-        prev = spark.read.parquet(prev_dir) if prev_dir else None
-        state = C.fold_batch(prev, batch.where(F.col("topic") == "profiles"))
-        state.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id}")
-        profiles = C.profile_table(spark.read.parquet(f"{state_dir}/v={batch_id}"))
+        state.write(C.latest_per_key(batch.where(F.col("topic") == "profiles")), batch_id)
+        profiles = C.profile_table(state.read(spark, below=batch_id + 1))
         posts = decode_posts(batch).withColumn("handle", account_handle(F.col("account")))
         enriched = posts.join(profiles, posts["handle"] == profiles["account"], "left").select(
             "partition", "offset", "id", posts["account"], "display_name", "followers")

@@ -8,7 +8,8 @@ from eventide.functions.jsonx import utf8
 from eventide.operators import tags as T
 from eventide.session import prepare, table_name, work_dir
 from eventide.sources.tables import is_dir, read_table, stream_table
-from eventide.streaming.runner import append_files, complete_to_files, for_each_batch, read_latest_batch
+from eventide.streaming.changes import running_table
+from eventide.streaming.runner import append_files, for_each_batch
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +73,14 @@ FROM tagged_records"""
 
 
 def tag_stream_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Running count of records per tag over the record stream (complete mode).
+    """Running count of records per tag over the record stream.
 
     State holds one row per tag, so it is bounded by the number of tags.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "tag-count")
     counts = stream_table(spark, data_dir, "tagged_records").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result")
+    return running_table(counts, ["tag"], f"{out}/result", f"{out}/_checkpoint")
 
 
 TAG_STREAM_COUNT_SQL = "SELECT tag, count(*) AS n FROM tagged_records GROUP BY tag"

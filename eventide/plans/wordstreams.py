@@ -9,7 +9,8 @@ from eventide.functions.text import split_non_word, split_spaces
 from eventide.session import prepare, table_name, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import stream_table
-from eventide.streaming.runner import complete_to_files, finish, for_each_batch, read_latest_batch
+from eventide.streaming.changes import running_table
+from eventide.streaming.runner import finish, for_each_batch
 from eventide.streaming.windows import sliding_counts, trailing_counts
 
 
@@ -27,12 +28,12 @@ words AS (SELECT "timestamp", unnest(string_split(line, ' ')) AS word FROM lines
 
 def word_sliding_count(spark: SparkSession, data_dir: str, size: str = "10 seconds", slide: str = "5 seconds",
                        out_dir: str | None = None) -> DataFrame:
-    """Words per 10-second window sliding every 5 seconds, on record time (complete mode)."""
+    """Words per 10-second window sliding every 5 seconds, on record time."""
     out = out_dir or work_dir(spark, "sliding")
     words = _line_stream(spark, data_dir).select("timestamp", F.explode(split_spaces("line")).alias("word"))
     counts = sliding_counts(words, "timestamp", "word", size, slide)
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result").orderBy("window_start", "word")
+    return running_table(counts, ["window_start", "window_end", "word"], f"{out}/result", f"{out}/_checkpoint").orderBy(
+        "window_start", "word")
 
 
 WORD_SLIDING_COUNT_SQL = f"""WITH {LINES_CTE},
@@ -46,8 +47,7 @@ def word_trailing_count(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or work_dir(spark, "trailing")
     words = _line_stream(spark, data_dir).select("timestamp", F.explode(split_spaces("line")).alias("word"))
     counts = trailing_counts(words, "timestamp", "word")
-    complete_to_files(counts, f"{out}/result", f"{out}/_checkpoint")
-    return read_latest_batch(spark, f"{out}/result")
+    return running_table(counts, ["window_end", "word"], f"{out}/result", f"{out}/_checkpoint")
 
 
 WORD_TRAILING_COUNT_SQL = f"""WITH {LINES_CTE},
@@ -80,22 +80,16 @@ DEFAULT_SEEDS = (("hello", 1), ("world", 1))
 def seeded_word_count(spark: SparkSession, data_dir: str, seeds=DEFAULT_SEEDS, out_dir: str | None = None) -> DataFrame:
     """Running word counts that start from a table of initial counts; unseen seeds still appear.
 
-    The stream keeps plain running counts (complete mode); each trigger adds the
-    seeds (summed per word) with a full outer join before writing the result.
+    The stream keeps plain running counts; the seeds (summed per word) are added when
+    the table is read.
     """
     out = out_dir or work_dir(spark, "seeded")
     seed_df = (spark.createDataFrame(list(seeds), "word string, count bigint")
                .groupBy("word").agg(F.sum("count").alias("seed")))
     words = _line_stream(spark, data_dir).select(F.explode(split_spaces("line")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merged = batch.join(seed_df, "word", "full").select(
-            "word", (F.coalesce("c", F.lit(0)) + F.coalesce("seed", F.lit(0))).cast("bigint").alias("n"))
-        merged.write.mode("overwrite").parquet(f"{out}/result/batch={batch_id}")
-
-    for_each_batch(counts, write, f"{out}/_checkpoint", mode="complete")
-    return read_latest_batch(spark, f"{out}/result")
+    counts = running_table(words.groupBy("word").agg(F.count(F.lit(1)).alias("c")), ["word"], f"{out}/result", f"{out}/_checkpoint")
+    return counts.join(seed_df, "word", "full").select(
+        "word", (F.coalesce("c", F.lit(0)) + F.coalesce("seed", F.lit(0))).cast("bigint").alias("n"))
 
 
 SEEDED_WORD_COUNT_SQL = f"""WITH {LINES_CTE},

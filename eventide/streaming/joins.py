@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def click_after_join(impressions: DataFrame, clicks: DataFrame, gap_seconds: int = 10,
-                     delay: str = "30 minutes") -> DataFrame:
+                     delay: str | None = "30 minutes", spread: int = 1) -> DataFrame:
     """Pairs of impression and click of the same user and ad, the click more than ``gap`` later.
 
-    Both sides are watermarked so late rows are dropped. There is no upper time
-    bound, so impression state never expires; prefer :func:`click_within_join`.
+    Both sides are watermarked so late rows are dropped, unless ``delay`` is None. There is
+    no upper time bound, so impression state never expires; prefer :func:`click_within_join`.
+    The impressions of one user and ad are dealt over ``spread`` tasks, each of which gets all
+    of their clicks, so that a busy pair doesn't gather in one task.
     Input columns: ``imp_ts, imp_value, imp_user, imp_ad`` and
     ``click_ts, click_value, click_user, click_ad`` (renamed apart beforehand).
     """
-    i = impressions.withWatermark("imp_ts", delay)
-    c = clicks.withWatermark("click_ts", delay)
+    i = impressions.withWatermark("imp_ts", delay) if delay else impressions
+    c = clicks.withWatermark("click_ts", delay) if delay else clicks
+    i = i.withColumn("imp_share", F.pmod(F.hash("imp_value", "imp_ts"), F.lit(spread)))
+    c = c.withColumn("click_share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     cond = ((F.col("click_user") == F.col("imp_user")) & (F.col("click_ad") == F.col("imp_ad"))
+            & (F.col("click_share") == F.col("imp_share"))
             & (F.col("click_ts") > F.col("imp_ts") + F.expr(f"INTERVAL {gap_seconds} SECONDS")))
-    return i.join(c, cond, "inner")
+    return i.join(c, cond, "inner").drop("imp_share", "click_share")
 
 
 def click_within_join(impressions: DataFrame, clicks: DataFrame, within: str = "1 hour",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -47,26 +47,12 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return run_available(writer, checkpoint)
 
 
-def complete_to_files(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the latest complete result of an aggregate under ``path``.
-
-    Each trigger's whole result replaces the previous one (complete mode), written
-    to a per-batch folder so a reader never sees a half-written result; readers use
-    the newest committed batch (see :func:`read_latest_batch`).
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return for_each_batch(stream, write, checkpoint, mode="complete")
-
-
-def read_latest_batch(spark, path: str) -> DataFrame:
-    """The newest complete result written by :func:`complete_to_files`."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(hpath)
-           if st.getPath().getName().startswith("batch=")]
-    return spark.read.parquet(f"{path}/batch={max(ids)}")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches wrote under ``path/batch=<id>``; no rows if there was none yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
 
 
 def for_each_row(stream: DataFrame, writer, checkpoint: str) -> StreamingQuery:

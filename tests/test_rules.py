@@ -57,6 +57,36 @@ def test_relay_keeps_every_batch_and_restarts(spark, data_root, tmp_path, monkey
         assert got.drop("batch_id").exceptAll(source.select("tag", "time", "record")).isEmpty()
 
 
-def test_click_join_restarts_without_repeats(spark, data_root, tmp_path):
-    counts = [ads.ad_click_join(spark, f"{data_root}/sf0.001", out_dir=str(tmp_path)).count() for _ in range(2)]
-    assert counts[0] == counts[1] > 0
+@pytest.fixture
+def cut_events(spark, data_root, tmp_path, monkeypatch):
+    """Lands the ad events in arrival order, one part after the other, each of which is one batch."""
+    events = spark.read.parquet(f"{data_root}/sf0.001/ad_events.parquet").toPandas().sort_values(["received_at", "value"])
+    one_file = ads.stream_table
+    monkeypatch.setattr(ads, "stream_table", lambda s, d, name: one_file(s, d, name, 1))
+
+    def land(part: int, parts: int) -> str:
+        own = events.iloc[len(events) * part // parts:len(events) * (part + 1) // parts]
+        spark.createDataFrame(own, ads.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/ad_events.parquet")
+        return f"{tmp_path}/in"
+    return land
+
+
+def test_click_join_goes_on_with_new_rows(spark, data_root, tmp_path, cut_events):
+    pairs = []
+    for part in range(3):
+        folder = cut_events(part, 3)
+        pairs.append(ads.ad_click_join(spark, folder, out_dir=f"{tmp_path}/out").collect())
+    again = ads.ad_click_join(spark, folder, out_dir=f"{tmp_path}/out").collect()
+    whole = ads.ad_click_join(spark, f"{data_root}/sf0.001").collect()
+    assert 0 < len(pairs[0]) < len(pairs[2]) == len(again)
+    assert sorted(map(str, again)) == sorted(map(str, whole))
+
+
+def test_hourly_count_does_not_depend_on_the_batches(spark, data_root, tmp_path, cut_events):
+    for part in range(5):
+        folder = cut_events(part, 5)
+        if part in (1, 4):
+            got = ads.ad_hourly_late_count(spark, folder, out_dir=f"{tmp_path}/out").collect()
+    whole = ads.ad_hourly_late_count(spark, f"{data_root}/sf0.001").collect()
+    assert whole and sorted(map(str, got)) == sorted(map(str, whole))
+    assert ads.ad_late_report(spark, folder).first() == ads.ad_late_report(spark, f"{data_root}/sf0.001").first()

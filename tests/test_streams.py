@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from eventide.operators.lateness import drop_late
 from eventide.session import work_dir
-from eventide.streaming.runner import append_files, complete_to_files, for_each_row, read_latest_batch
+from eventide.streaming.changes import ChangeTable, pieces, running_table
+from eventide.streaming.runner import append_files, for_each_row
 from eventide.streaming.windows import sliding_counts, trailing_counts
 
 
@@ -34,11 +35,10 @@ def test_seeded_style_complete_counts_across_batches(spark):
     schema = "word string"
     _land(spark, f"{base}/in", [("hello",), ("spark",)], schema)
     counts = spark.readStream.schema(schema).parquet(f"{base}/in").groupBy("word").count()
-    complete_to_files(counts, f"{base}/out", f"{base}/cp")
+    running_table(counts, ["word"], f"{base}/out", f"{base}/cp")
     _land(spark, f"{base}/in", [("hello",)], schema)
     counts = spark.readStream.schema(schema).parquet(f"{base}/in").groupBy("word").count()
-    complete_to_files(counts, f"{base}/out", f"{base}/cp")
-    got = {r.word: r["count"] for r in read_latest_batch(spark, f"{base}/out").collect()}
+    got = {r.word: r["count"] for r in running_table(counts, ["word"], f"{base}/out", f"{base}/cp").collect()}
     assert got == {"hello": 2, "spark": 1}
 
 
@@ -117,3 +117,25 @@ def test_stream_click_joins(spark):
     append_files(click_within_join(imps, clicks, how="inner"), f"{base}/within", f"{base}/cp_within")
     got = sorted(r.click_value for r in spark.read.parquet(f"{base}/within").collect())
     assert got == [10, 11]
+
+
+def test_pieces_cover_all_batches_and_stay_few():
+    for n in range(1, 1200):
+        held = pieces(n)
+        assert sum(size for _, size in held) == n and held[-1][0] == n and len(held) <= 28
+        assert all(end == sum(size for _, size in held[:i + 1]) for i, (end, _) in enumerate(held))
+
+
+def test_a_batch_writes_only_what_it_changed(spark):
+    table = ChangeTable(work_dir(spark, "changes"), ["k"])
+    want = {}
+    for batch in range(23):
+        rows = [(k, batch * 100 + k) for k in ([None, *range(50)] if batch == 0 else [batch % 7, 60 + batch]) if k is not None]
+        rows += [(None, batch)]
+        want.update(dict(rows))
+        for _ in range(2 if batch in (9, 14) else 1):
+            table.write(spark.createDataFrame(rows, "k long, v long"), batch)
+        if batch == 12:
+            assert spark.read.parquet(f"{table.path}/13-1").count() == 3
+    assert {r.k: r.v for r in table.read(spark).collect()} == want
+    assert ChangeTable(work_dir(spark, "changes"), ["k"]).read(spark) is None
