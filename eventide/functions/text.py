@@ -28,8 +28,13 @@ def split_spaces(c) -> Column:
 
 
 def split_whitespace(c) -> Column:
-    """Lower-case and split at every single white-space character, keeping empty pieces."""
-    return F.split(F.lower(_col(c)), r"\s", -1)
+    """Lower-case and split at every single white-space character.
+
+    Empty pieces count, except at the end: white space alone gives none, an empty text one.
+    """
+    text = F.lower(_col(c))
+    bare = F.rtrim(text, F.lit(" \t\n\x0b\f\r"))
+    return F.when((bare == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(bare, r"\s", -1))
 
 
 def split_non_word(c) -> Column:

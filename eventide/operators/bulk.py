@@ -23,7 +23,7 @@ def _action_kind(line: Column) -> Column:
     only = F.when(F.size(keys) == 1, keys[0])
     kind = F.when(only.isin("index", "create"), only)
     has_id = _action_id(line)
-    return F.when(kind.isNotNull() & has_id.isNotNull(), kind)
+    return F.when(kind.isNotNull() & has_id.isNotNull() & is_json_object(line), kind)
 
 
 def bulk_actions(lines: DataFrame) -> DataFrame:

@@ -97,11 +97,14 @@ def threshold_report(df: DataFrame, label: str, score: str) -> DataFrame:
 
 
 def tfidf_logistic_pipeline(text: str = "content", label: str = "positive", features: int = 1 << 16,
-                            min_doc_freq: int = 5, max_iter: int = 100) -> Pipeline:
-    """Whitespace tokens, hashed term counts, IDF and an unregularised logistic regression."""
+                            min_doc_freq: int = 5, max_iter: int = 100, stop_words: list[str] | None = None) -> Pipeline:
+    """Whitespace tokens, without ``stop_words`` if given, hashed term counts, IDF and an unregularised logistic regression."""
+    words = "kept" if stop_words else "tokens"
+    remover = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=stop_words, caseSensitive=True) if stop_words else None
     return Pipeline(stages=[
         Tokenizer(inputCol=text, outputCol="tokens"),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
+        *([remover] if remover else []),
+        HashingTF(inputCol=words, outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
         LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter, regParam=0.0,
                            elasticNetParam=0.0, threshold=0.5),

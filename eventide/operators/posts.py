@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.jsonx import is_json_object, utf8
@@ -15,13 +17,16 @@ POST_SCHEMA = "id string, created_at string, content string, language string, ac
 TWEET_SCHEMA = "id_str string, created_at string, timestamp_ms string, text string, user struct<screen_name string>, lang string"
 
 
-def decode_posts(records: DataFrame, objects_only: bool = True) -> DataFrame:
+def decode_posts(records: DataFrame, objects_only: bool = True,
+                 extra: Mapping[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Post rows from ``posts`` records: coordinates, record time and the post fields.
 
     With ``objects_only`` values that are not JSON objects are dropped; otherwise
     they stay with null fields (as long as the value itself is not null). Record
     coordinates (partition, offset, timestamp) are carried when the input has them.
+    ``extra`` names further columns and how to get them from the value's text.
     """
+    extra = extra or {}
     rec = records.where((F.col("topic") == "posts") & F.col("value").isNotNull())
     coords = [c for c in ("partition", "offset", "timestamp") if c in records.columns]
     text = utf8("value")
@@ -31,8 +36,8 @@ def decode_posts(records: DataFrame, objects_only: bool = True) -> DataFrame:
         data = F.from_json(text, POST_SCHEMA)
     else:
         data = F.when(obj, F.from_json(text, POST_SCHEMA))
-    out = rec.select(*coords, data.alias("d"))
-    return out.select(*coords,
+    out = rec.select(*coords, *(get(text).alias(name) for name, get in extra.items()), data.alias("d"))
+    return out.select(*coords, *extra,
                       F.col("d.id").alias("id"), F.col("d.created_at").alias("created_at"),
                       parse_iso_instant("d.created_at").alias("created_ts"),
                       F.col("d.content").alias("content"), F.col("d.language").alias("language"),

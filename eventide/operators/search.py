@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -108,15 +110,25 @@ def bm25_rank(docs: DataFrame, id_col: str, field: str, text: str, size: int = 1
     return top_ranked(hits, size, [F.col("score").desc(), F.col(id_col)]).select("rank", id_col, "score")
 
 
+def _within(token: Column, term: str, edits: int) -> Column:
+    """Whether a token is within ``edits`` Levenshtein edits of ``term``.
+
+    Cut into one part more than there are edits, a token that close keeps a part
+    unchanged, which the term then holds. Only tokens of about the same length with such
+    a part have their distance computed.
+    """
+    size, parts = F.length(token), edits + 1
+    cut = lambda i: F.floor(size * i / parts).cast("int")
+    near = F.abs(size - len(term)) <= edits
+    shared = reduce(or_, (F.lit(term).contains(F.substring(token, cut(i) + 1, cut(i + 1) - cut(i))) for i in range(parts)))
+    return near & shared & (F.levenshtein(token, F.lit(term), edits) >= 0)
+
+
 def fuzzy_matches(docs: DataFrame, id_col: str, field: str, term: str, edits: int = 2) -> DataFrame:
-    """Documents with a token within ``edits`` Levenshtein edits of ``term``.
+    """Documents with a token within ``edits`` Levenshtein edits of ``term``, and those tokens (``matched``).
 
-    Distances are computed once per distinct token of the whole collection (the
-    vocabulary), then matched tokens are joined back to the documents holding them.
+    Each document is judged on its own, so nothing is shuffled.
     """
-    term = term.lower()
-    pairs = docs.select(F.col(id_col), F.explode(F.array_distinct(analyze(field))).alias("token"))
-    vocab = pairs.select("token").distinct()
-    close = vocab.where(F.levenshtein("token", F.lit(term), edits) >= 0)
-    hits = pairs.join(close, "token", "left_semi")
-    return hits.groupBy(id_col).agg(F.array_sort(F.collect_set("token")).alias("matched"))
+    tokens = F.array_distinct(analyze(field))
+    matched = F.array_sort(F.filter(tokens, lambda t: _within(t, term.lower(), edits)))
+    return docs.select(id_col, matched.alias("matched")).where(F.size("matched") > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.operators import accesslog as A
 from eventide.operators.geo import geoip_enrich
 from eventide.operators.relational import change_from_previous, group_count
-from eventide.session import prepare, ship_code, work_dir
+from eventide.session import land, prepare, ship_code, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.runner import append_files, for_each_batch
@@ -193,8 +193,8 @@ SELECT shipper_host, hour, visits, bytes,
 def access_date_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per UTC hour across all servers, empty hours shown as zero."""
     ok = _parsed_batch(spark, data_dir).where("ok")
-    hourly = ok.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("visits"))
-    span = ok.agg(F.date_trunc("hour", F.min("ts")).alias("lo"), F.date_trunc("hour", F.max("ts")).alias("hi"))
+    hourly = land(ok.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(F.count(F.lit(1)).alias("visits")), "visits")
+    span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     grid = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     return grid.join(hourly, "hour", "left").select("hour", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators.lateness import drop_late
+from eventide.operators.ordered import last_before, number_rows
 from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.arrivals import land_arrivals
@@ -203,3 +204,73 @@ AD_TUMBLING_COUNT_SQL = """
 SELECT time_bucket(INTERVAL 10 MINUTE, event_ts) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, event_ts) + INTERVAL 10 MINUTE AS window_end, ad_id, count(*) AS n
 FROM ad_events WHERE event_kind = 'impression' GROUP BY 1, 3"""
+
+
+MINUTE_MICROS = 60_000_000
+HOUR_MICROS = 60 * MINUTE_MICROS
+
+
+def _credited(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Events without copies, and the impressions that led to clicks with their number of clicks.
+
+    A click belongs to the latest impression of its user and ad at or before it, no more than
+    an hour earlier. Each row of a user and ad looks back to the last impression before it, block
+    by block of a minute, so no impression is paired with every click of a busy user.
+    """
+    events = _events(spark, data_dir).dropDuplicates(["event_kind", "value"])
+    click = F.col("event_kind") == "click"
+    rows = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "ad_id", "value", "event_ts", F.unix_micros("event_ts").alias("at"), click.cast("int").alias("click"),
+        F.when(~click, F.struct("value", "event_ts")).alias("impression"))
+    clicks = last_before(rows, ["user_id", "ad_id"], "at", "impression", "source", MINUTE_MICROS, ["click", "value"]).where("click = 1")
+    recent = F.col("at") - F.unix_micros("source.event_ts") <= HOUR_MICROS
+    return events, clicks.where(recent).groupBy("ad_id", "source").agg(F.count(F.lit(1)).alias("n_clicks"))
+
+
+def ad_attribution_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and UTC day its impressions, clicks, and clicks credited to that day's impressions, with the click rate."""
+    events, credited = _credited(spark, data_dir)
+    kind = lambda name: (F.col("event_kind") == name).cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    seen = events.select("ad_id", F.to_date("event_ts").alias("day"), kind("impression").alias("impressions"), kind("click").alias("clicks"),
+                         zero.alias("credited_clicks"), zero.alias("clicked_impressions"))
+    led = credited.select("ad_id", F.to_date("source.event_ts").alias("day"), zero.alias("impressions"), zero.alias("clicks"),
+                          F.col("n_clicks").alias("credited_clicks"), F.lit(1).cast("bigint").alias("clicked_impressions"))
+    totals = seen.unionByName(led).groupBy("ad_id", "day").agg(*(F.sum(c).alias(c) for c in seen.columns[2:]))
+    return totals.withColumn("click_rate", F.when(F.col("impressions") > 0, F.col("clicked_impressions") / F.col("impressions")))
+
+
+CREDITED_CTE = """
+e AS (SELECT DISTINCT event_kind, event_ts, value, user_id, ad_id FROM ad_events),
+i AS (SELECT * FROM e WHERE event_kind = 'impression'),
+c AS (SELECT * FROM e WHERE event_kind = 'click'),
+pair AS (SELECT c.value AS click, i.value AS imp, i.ad_id, i.event_ts,
+                row_number() OVER (PARTITION BY c.value ORDER BY i.event_ts DESC, i.value DESC) AS rn
+         FROM c JOIN i ON c.user_id = i.user_id AND c.ad_id = i.ad_id AND i.event_ts BETWEEN c.event_ts - INTERVAL 1 HOUR AND c.event_ts),
+credit AS (SELECT imp, ad_id, event_ts, count(*) AS n FROM pair WHERE rn = 1 GROUP BY 1, 2, 3)"""
+
+AD_ATTRIBUTION_DAILY_SQL = f"""WITH {CREDITED_CTE},
+d AS (SELECT ad_id, CAST(event_ts AS DATE) AS day, count(*) FILTER (WHERE event_kind = 'impression') AS impressions,
+             count(*) FILTER (WHERE event_kind = 'click') AS clicks FROM e GROUP BY 1, 2),
+l AS (SELECT ad_id, CAST(event_ts AS DATE) AS day, sum(n) AS credited, count(*) AS clicked FROM credit GROUP BY 1, 2)
+SELECT d.ad_id, d.day, impressions, clicks, CAST(coalesce(credited, 0) AS BIGINT) AS credited_clicks,
+       coalesce(clicked, 0) AS clicked_impressions, CASE WHEN impressions > 0 THEN coalesce(clicked, 0) / impressions END AS click_rate
+FROM d LEFT JOIN l ON d.ad_id = l.ad_id AND d.day = l.day"""
+
+
+def ad_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate of each ad by how often its user had seen it, the first time being 1."""
+    events, credited = _credited(spark, data_dir)
+    seen = events.where((F.col("event_kind") == "impression") & F.col("user_id").isNotNull()).select(
+        "user_id", "ad_id", "value", F.unix_micros("event_ts").alias("at"))
+    placed = number_rows(seen, ["user_id", "ad_id"], "at", "exposure", MINUTE_MICROS, ["value"])
+    clicked = credited.select(F.col("source.value").alias("value"), F.lit(1).alias("clicked"))
+    return placed.join(clicked, "value", "left").groupBy("ad_id", "exposure").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count("clicked").alias("clicked_impressions")).withColumn(
+        "click_rate", F.col("clicked_impressions") / F.col("impressions"))
+
+
+AD_EXPOSURE_RESPONSE_SQL = f"""WITH {CREDITED_CTE},
+p AS (SELECT ad_id, value, row_number() OVER (PARTITION BY user_id, ad_id ORDER BY event_ts, value) AS exposure FROM i WHERE user_id IS NOT NULL)
+SELECT p.ad_id, exposure, count(*) AS impressions, count(credit.imp) AS clicked_impressions, count(credit.imp) / count(*) AS click_rate
+FROM p LEFT JOIN credit ON p.value = credit.imp GROUP BY 1, 2"""

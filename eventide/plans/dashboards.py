@@ -8,6 +8,7 @@ from eventide.functions.jsonx import is_json_object, utf8
 from eventide.functions.times import parse_iso_instant
 from eventide.operators.accesslog import parse_access_log
 from eventide.operators.ordered import next_row
+from eventide.operators.tags import parse_container_logs
 from eventide.session import prepare
 from eventide.sources.tables import read_table
 
@@ -109,3 +110,33 @@ t AS (SELECT day, unnest(tags) AS tag FROM p WHERE day IS NOT NULL),
 c AS (SELECT day, tag, count(*) AS n_posts FROM t WHERE tag IS NOT NULL GROUP BY 1, 2)
 SELECT day, CAST(rank AS INTEGER) AS rank, tag, n_posts FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_posts DESC, tag) AS rank FROM c) WHERE rank <= 10"""
+
+
+def container_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples and log records of each container side by side per UTC hour; hours with only one of them stay."""
+    prepare(spark)
+    samples = read_table(spark, data_dir, "container_metrics").groupBy(
+        "container_name", F.date_trunc("hour", "sampled_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_samples"), F.avg("cpu_pct").alias("avg_cpu"), F.max("mem_bytes").alias("max_mem_bytes"))
+    logs = parse_container_logs(read_table(spark, data_dir, "tagged_records")).where(F.col("container_name").isNotNull())
+    logs = logs.groupBy(F.regexp_replace("container_name", "^/", "").alias("container_name"), F.date_trunc("hour", "time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_logs"), F.count_if(F.col("level") == "error").alias("n_errors"), F.max("latency_ms").alias("max_latency_ms"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return samples.join(logs, ["container_name", "hour"], "full").select(
+        "container_name", "hour", count("n_samples"), "avg_cpu", "max_mem_bytes", count("n_logs"), count("n_errors"), "max_latency_ms")
+
+
+def _health_sql() -> str:
+    from eventide.plans.tagged import DOCKER_CTE
+    return f"""WITH {DOCKER_CTE},
+s AS (SELECT container_name, date_trunc('hour', sampled_at) AS hour, count(*) AS n_samples, avg(cpu_pct) AS avg_cpu, max(mem_bytes) AS max_mem_bytes
+      FROM container_metrics GROUP BY 1, 2),
+l AS (SELECT regexp_replace(container_name, '^/', '') AS container_name, date_trunc('hour', time) AS hour, count(*) AS n_logs,
+             count(*) FILTER (WHERE level = 'error') AS n_errors, max(latency_ms) AS max_latency_ms
+      FROM docker WHERE container_name IS NOT NULL GROUP BY 1, 2)
+SELECT container_name, hour, coalesce(n_samples, 0) AS n_samples, avg_cpu, max_mem_bytes, coalesce(n_logs, 0) AS n_logs,
+       coalesce(n_errors, 0) AS n_errors, max_latency_ms
+FROM s FULL OUTER JOIN l USING (container_name, hour)"""
+
+
+CONTAINER_HEALTH_HOURLY_SQL = _health_sql()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,9 +13,10 @@ from eventide.functions.text import split_whitespace, word_tokens
 from eventide.operators import ml as M
 from eventide.operators.posts import decode_posts, decode_tweets, term_set
 from eventide.operators.relational import sample_n
-from eventide.session import prepare, table_name, work_dir
+from eventide.session import land, prepare, ship_code, table_name, work_dir
+from eventide.sinks.documents import DocumentWriter, FolderIndex
 from eventide.sources.tables import read_table, stream_table, table_path
-from eventide.streaming.runner import finish
+from eventide.streaming.runner import finish, for_each_row, path_exists
 
 # ---------------------------------------------------------------- regression
 
@@ -97,9 +100,11 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float
     """k-means from ``k`` sampled start centres until the summed squared centre movement is within ``tol``.
 
     Each iteration is one distributed assign-and-average job over the cached
-    points; only the k centres return to the driver to test convergence.
+    points; only the k centres return to the driver to test convergence. Vectors
+    with a component that isn't a finite number are left out.
     """
-    pts = _points(spark, data_dir).persist()
+    finite = F.forall("vec", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    pts = _points(spark, data_dir).where(finite).persist()
     centre_rows = (sample_n(pts, k, seed, ["vec_id"]).orderBy("vec_id")
                    .select(F.col("vec").alias("vector"), "vec_id"))
     rows = centre_rows.collect()
@@ -110,6 +115,8 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float
             .orderBy("centre").collect()
         new = [list(r["vector"]) for r in new_rows]
         moved = sum(sum((a - b) ** 2 for a, b in zip(u, v)) for u, v in zip(old, new))
+        if not math.isfinite(moved):
+            raise ValueError("centres are too far apart to compare")
         old = new
         centres = spark.createDataFrame([(old,)], "centres array<array<double>>")
         if moved <= tol:
@@ -153,7 +160,8 @@ def idf_weights(spark: SparkSession, data_dir: str, min_doc_freq: int = 5) -> Da
 
 IDF_WEIGHTS_SQL = r"""
 WITH d AS (SELECT row_number() OVER () AS rid, content FROM training_posts WHERE content IS NOT NULL),
-t AS (SELECT DISTINCT rid, unnest(regexp_split_to_array(lower(content), '[ \t\n\x0B\f\r]')) AS term FROM d),
+t AS (SELECT DISTINCT rid, unnest(regexp_split_to_array(regexp_replace(lower(content), '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]')) AS term
+      FROM d WHERE NOT regexp_full_match(content, '[ \t\n\x0B\f\r]+')),
 c AS (SELECT term, count(*) AS df FROM t GROUP BY term)
 SELECT term, df, CASE WHEN df >= 5 THEN ln(((SELECT count(*) FROM d) + 1) / (df + 1)) ELSE 0 END AS weight FROM c"""
 
@@ -162,6 +170,17 @@ def _stop_it(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_set(read_table(spark, data_dir, "word_lists"), "stop_it")
 
 
+MAX_STOP_WORDS = 100_000
+
+
+def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    """The stop words as a model stage needs them: a list of checked size."""
+    terms = [r["term"] for r in _stop_it(spark, data_dir).limit(MAX_STOP_WORDS + 1).collect()]
+    if len(terms) > MAX_STOP_WORDS:
+        raise ValueError(f"more than {MAX_STOP_WORDS} stop words")
+    return terms
+
+
 def hashed_term_counts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """Token occurrences per hashed feature bucket (MurmurHash3 x86 32, seed 42, mod n)."""
     docs = _training(spark, data_dir).where(F.col("content").isNotNull())
@@ -178,7 +197,7 @@ def hashed_term_counts(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
 def word2vec_vectors(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 42) -> DataFrame:
     """Word vectors learnt from filtered tokens; each post gets the mean vector of its words."""
     from pyspark.ml.feature import Word2Vec
-    stops = [r["term"] for r in _stop_it(spark, data_dir).collect()]
+    stops = _stop_words(spark, data_dir)
     docs = _training(spark, data_dir).where(F.col("content").isNotNull()).select(
         "id", F.filter(word_tokens("content"), lambda t: ~t.isin(stops) if stops else F.lit(True)).alias("tokens"))
     model = Word2Vec(inputCol="tokens", outputCol="v", vectorSize=size, minCount=5, windowSize=5, maxIter=1,
@@ -235,11 +254,10 @@ def _split_accuracy(scored: DataFrame) -> DataFrame:
 def sentiment_tfidf_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the TF-IDF logistic sentiment model on training rows, save, reload, and report accuracy per split.
 
-    The rows are not cached here: the solver caches its own instances, and an
-    uncached input keeps the partition count that adaptive execution sized by bytes,
-    which matters for an iterative fit (one job per iteration).
+    The rows are written once and read back, since finding repeats shuffles all content and
+    the fit reads its input several times. The solver caches its own instances.
     """
-    rows = eligible_training(spark, data_dir)
+    rows = land(eligible_training(spark, data_dir).select("content", "positive", "split"), "training-rows")
     model = M.tfidf_logistic_pipeline().fit(rows.where(F.col("split") == "train"))
     path = model_dir or work_dir(spark, "tfidf-model")
     model.write().overwrite().save(path)
@@ -250,11 +268,34 @@ def sentiment_tfidf_train(spark: SparkSession, data_dir: str, model_dir: str | N
 def naive_bayes_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes on 20 hashed features of filtered tokens; accuracy per split."""
     rows = eligible_training(spark, data_dir)
-    stops = [r["term"] for r in _stop_it(spark, data_dir).collect()]
+    stops = _stop_words(spark, data_dir)
     model = M.naive_bayes_pipeline(stops).fit(rows.where(F.col("split") == "train"))
     return _split_accuracy(model.transform(rows))
 
 
+def sentiment_model_choice(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit every sentiment model on the training rows, compare them on held-out rows and save the best.
+
+    The chosen model is saved under ``model_dir``, from where ``PipelineModel.load`` gets it
+    for scoring. Of equally good models the first is chosen.
+    """
+    rows = land(eligible_training(spark, data_dir).select("content", "positive", "split"), "training-rows")
+    train, held = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "holdout")
+    stops = _stop_words(spark, data_dir)
+    pipelines = {
+        "tfidf": M.tfidf_logistic_pipeline(),
+        "tfidf_stop": M.tfidf_logistic_pipeline(stop_words=stops),
+        "word_vectors": M.word2vec_logistic_pipeline(stops, partitions=spark.sparkContext.defaultParallelism),
+        "naive_bayes": M.naive_bayes_pipeline(stops),
+    }
+    fitted = {name: pipeline.fit(train) for name, pipeline in pipelines.items()}
+    results = {name: model.transform(held).agg(F.count("*"), M.accuracy(held, "positive")).first() for name, model in fitted.items()}
+    best = max(results, key=lambda name: results[name][1] or 0.0)
+    fitted[best].write().overwrite().save(model_dir or work_dir(spark, "chosen-model"))
+    return spark.createDataFrame([(name, n, accuracy, name == best) for name, (n, accuracy) in results.items()],
+                                 "model string, n_rows bigint, accuracy double, chosen boolean")
+
+
 # ---------------------------------------------------------------- streamed scoring
 
 
@@ -287,13 +328,18 @@ def social_sentiment_stream(spark: SparkSession, data_dir: str, table: str | Non
     return spark.read.table(table)
 
 
+def _tweet_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The word-vector sentiment model that scores tweets."""
+    stops = _stop_words(spark, data_dir)
+    train = _labelled(spark, data_dir).withColumn("positive", F.col("positive").cast("double"))
+    return M.word2vec_logistic_pipeline(stops, partitions=spark.sparkContext.defaultParallelism).fit(train)
+
+
 def tweet_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score tweets from the topic stream with a word-vector model; index them with their parsed time."""
     prepare(spark)
     out = out_dir or work_dir(spark, "tweet-sentiment")
-    stops = [r["term"] for r in _stop_it(spark, data_dir).collect()]
-    train = _labelled(spark, data_dir).withColumn("positive", F.col("positive").cast("double"))
-    model = M.word2vec_logistic_pipeline(stops, partitions=spark.sparkContext.defaultParallelism).fit(train)
+    model = _tweet_model(spark, data_dir)
     rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "tweets") & F.col("value").isNotNull())
     tweets = decode_tweets(rec, objects_only=False).select("id_str", "created_at", F.col("text").alias("content"))
     scored = _score_nullable(model, tweets, "content", ["id_str", "created_at", "content"])
@@ -302,6 +348,36 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/index").select("id_str", "created_at", "text", "prediction")
 
 
+TWEET_DOCUMENT = "doc_id string, created_at string, tweet string, prediction double"
+
+
+def tweet_scored_documents(spark: SparkSession, data_dir: str, writer: DocumentWriter | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Score arriving tweets and hand each to ``writer``, which creates it in its store; return what was created.
+
+    Without a writer, documents go to an index under ``out_dir``. The model is fitted when the
+    stream first starts and saved, so a restart scores alike. How many documents were refused,
+    because an earlier record has their id, is written under ``report``.
+    """
+    prepare(spark)
+    ship_code(spark)
+    out = out_dir or work_dir(spark, "tweet-documents")
+    writer = writer or FolderIndex(f"{out}/index", TWEET_DOCUMENT)
+    if not path_exists(spark, f"{out}/fitted/_SUCCESS"):
+        _tweet_model(spark, data_dir).write().overwrite().save(f"{out}/model")
+        spark.range(1).write.mode("overwrite").parquet(f"{out}/fitted")
+    rec = stream_table(spark, data_dir, "topic_records").where((F.col("topic") == "tweets") & F.col("value").isNotNull())
+    text = lambda c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    tweets = decode_tweets(rec).where(F.col("id_str").isNotNull()).select(
+        F.col("id_str").alias("doc_id"), text("created_at").alias("created_at"), F.col("text").alias("content"),
+        text("timestamp").alias("timestamp"), "partition", "offset")
+    scored = _score_nullable(PipelineModel.load(f"{out}/model"), tweets, "content", tweets.columns).select(
+        "doc_id", "created_at", F.col("content").alias("tweet"), "prediction", "timestamp", "partition", "offset")
+    for_each_row(scored, writer, f"{out}/_checkpoint")
+    spark.createDataFrame([(writer.refused(spark),)], "n_refused bigint").write.mode("overwrite").json(f"{out}/report")
+    return writer.documents(spark).withColumn("created_at", F.col("created_at").cast("timestamp"))
+
+
 # ---------------------------------------------------------------- feature stages on their own
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.operators import posts as P
 from eventide.operators import search as S
-from eventide.operators.feed import extract_feed
+from eventide.operators.entities import find_terms
+from eventide.operators.feed import POST_ORDER, extract_feed, post_changes
 from eventide.session import prepare, work_dir
 from eventide.sinks.topics import publish_batch
 from eventide.sources.tables import read_table, stream_table
+from eventide.streaming.changes import ChangeTable
 from eventide.streaming.runner import for_each_batch
 
 INDEX_COLUMNS = ["id", "created_at", "content", "partition", "offset"]
@@ -156,43 +156,11 @@ GROUP BY term""".replace("{{", "{").replace("}}", "}")
 
 
 def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gazetteer names in post content: longest match at each position, no overlaps.
-
-    The gazetteer is a fixed curated list; it becomes one alternation (longest
-    terms first) bounded by non-letter-or-digit lookarounds, so a left-to-right
-    regex scan picks, at each position, the longest term that fits. Matches are
-    marked in place and their character offsets recovered from the marked text,
-    all inside generated code.
-    """
+    """Gazetteer names in post content: longest match at each position, no overlaps."""
     prepare(spark)
-    gaz = (read_table(spark, data_dir, "word_lists").where(F.col("list_name") == "gazetteer")
-           .select("term", "label").where(F.col("term").isNotNull() & (F.col("term") != "")).distinct())
-    entries = gaz.limit(100_001).collect()
-    if len(entries) > 100_000:
-        raise ValueError("gazetteer too large for one pattern")
-    labels = {}
-    for r in entries:
-        labels.setdefault(r["term"], r["label"])
+    gazetteer = read_table(spark, data_dir, "word_lists").where(F.col("list_name") == "gazetteer").select("term", "label")
     posts = P.decode_posts(read_table(spark, data_dir, "topic_records")).where(F.col("content").isNotNull())
-    if not labels:
-        return spark.createDataFrame([], "partition int, offset bigint, begin int, end int, chunk string, label string")
-    alternation = "|".join(re.escape(t) for t in sorted(labels, key=lambda t: (-len(t), t)))
-    pattern = f"(?<![\\p{{L}}\\p{{N}}])(?:{alternation})(?![\\p{{L}}\\p{{N}}])"
-    marked = F.regexp_replace("content", pattern, "\u0001$0\u0002")
-    pieces = F.split(marked, "\u0001", -1)
-    # piece 0 is plain text; each later piece is the match, a \u0002 marker, then text up to the next match
-    with_pieces = posts.select("partition", "offset", pieces.alias("pc")).withColumn("head", F.length(F.col("pc")[0]))
-    spans = with_pieces.select("partition", "offset", "head", F.posexplode("pc").alias("i", "piece")).where("i > 0")
-    spans = spans.select("partition", "offset", "head", "i", F.split("piece", "\u0002", 2).alias("mp"))
-    spans = spans.select("partition", "offset", "head", "i", F.col("mp")[0].alias("chunk"),
-                         F.length(F.col("mp")[0]).alias("mlen"), F.length(F.col("mp")[1]).alias("rlen"))
-    # offsets: text before the first match, plus every earlier match and the text after it
-    w = Window.partitionBy("partition", "offset").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("before", F.coalesce(F.sum(F.col("mlen") + F.col("rlen")).over(w), F.lit(0)))
-    label_df = spark.createDataFrame(sorted(labels.items()), "chunk string, label string")
-    out = spans.select("partition", "offset", (F.col("head") + F.col("before")).cast("int").alias("begin"),
-                       (F.col("head") + F.col("before") + F.col("mlen")).cast("int").alias("end"), "chunk")
-    return out.join(label_df, "chunk").select("partition", "offset", "begin", "end", "chunk", "label")
+    return find_terms(posts, ["partition", "offset"], "content", gazetteer)
 
 
 def feed_capture_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,3 +190,36 @@ typed AS (SELECT *, last_value(set_type IGNORE NULLS) OVER (PARTITION BY capture
                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS event_type FROM c)
 SELECT capture_id, line_no, event_type, payload FROM typed
 WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'"""
+
+
+def feed_live_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The captured feed's posts as they stand: latest version of each, without those that were deleted.
+
+    Each run on a folder loads whole captures into its table. The table keeps a mark for
+    every deleted post, so neither a capture that is loaded later nor one that is loaded again brings it back.
+    """
+    prepare(spark)
+    table = ChangeTable(f"{out_dir or work_dir(spark, 'live-posts')}/posts", ["id"], POST_ORDER)
+    table.write(post_changes(read_table(spark, data_dir, "feed_lines")), table.batches(spark))
+    return table.read(spark).where(~F.col("deleted")).select("id", "account", "created_at", "content", "captured_at")
+
+
+FEED_LIVE_POSTS_SQL = """
+WITH t AS (SELECT capture_id, line_no, captured_at, trim(line, E' \t\n\x0B\f\r') AS t FROM feed_lines),
+c AS (SELECT capture_id, line_no, captured_at,
+             CASE WHEN starts_with(t, 'event:') THEN trim(substring(t, 7)) END AS set_type,
+             CASE WHEN starts_with(t, 'data:') THEN trim(substring(t, 6)) END AS payload
+      FROM t WHERE t <> '' AND NOT starts_with(t, ':')),
+typed AS (SELECT *, last_value(set_type IGNORE NULLS) OVER (PARTITION BY capture_id ORDER BY line_no
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS event_type FROM c),
+gone AS (SELECT payload AS id FROM typed WHERE event_type = 'delete' AND regexp_full_match(payload, '-?[0-9.eE+-]+')),
+v AS (SELECT json_extract_string(payload, '$.id') AS id, json_extract_string(payload, '$.account.acct') AS account,
+             json_extract_string(payload, '$.created_at') AS created_text, json_extract_string(payload, '$.content') AS content,
+             captured_at, row_number() OVER (PARTITION BY json_extract_string(payload, '$.id')
+                                             ORDER BY captured_at DESC, capture_id DESC, line_no DESC) AS rn
+      FROM typed WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT' AND event_type IS DISTINCT FROM 'delete'
+                   AND json_extract_string(payload, '$.id') IS NOT NULL)
+SELECT id, account,
+       CASE WHEN regexp_full_match(created_text, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
+            THEN try_cast(created_text AS TIMESTAMPTZ) END AS created_at, content, captured_at
+FROM v WHERE rn = 1 AND id NOT IN (SELECT id FROM gone)"""

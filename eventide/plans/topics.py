@@ -9,9 +9,12 @@ from eventide.functions.text import analyze, split_spaces
 from eventide.operators import posts as P
 from eventide.operators.relational import (arg_max, cogroup_lists, group_count,
                                            sample_fraction, sample_n, top_ranked)
-from eventide.session import prepare
-from eventide.sources.tables import read_table
+from eventide.session import prepare, work_dir
+from eventide.sinks.archive import archive_records, read_archive
+from eventide.sources.kafka import read_topics
+from eventide.sources.tables import read_table, table_path
 from eventide.sources.topics import decode_records, offset_range, select_records
+from eventide.streaming.runner import for_each_batch
 
 RECORD_COLS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
@@ -75,6 +78,30 @@ WHERE topic = 'posts'
 """
 
 
+def topic_archive(spark: SparkSession, data_dir: str, bootstrap: str | None = None, assign=None, subscribe=None,
+                  pattern: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Archive the records of all topics, or of those chosen, by topic and day, each record once.
+
+    Records are streamed from the brokers in ``bootstrap``, else from the landed table, from the
+    first one on. A later run on the same folder adds what is new; a run that reads old records
+    again, also with a new checkpoint, adds nothing.
+    """
+    prepare(spark)
+    out = out_dir or work_dir(spark, "topic-archive")
+    if assign is None and subscribe is None and pattern is None:
+        pattern = ".*"
+    records = read_topics(spark, bootstrap, None if bootstrap else table_path(data_dir, "topic_records"), assign, subscribe,
+                          pattern, start="earliest", stream=True)
+    for_each_batch(records, lambda batch, _: archive_records(batch, f"{out}/records"), f"{out}/_checkpoint")
+    return read_archive(spark, f"{out}/records").select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "day")
+
+
+TOPIC_ARCHIVE_SQL = """
+SELECT topic, "partition", "offset", key, value, "timestamp", timestampType, CAST("timestamp" AS DATE) AS day FROM topic_records
+"""
+
+
 # ---------------------------------------------------------------- posts
 
 # Post records whose value is a JSON object, parsed, as a DuckDB common table expression.

@@ -6,7 +6,7 @@ import tempfile
 import uuid
 import zlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC instants, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -69,6 +69,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/eventide/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def land(df: DataFrame, label: str) -> DataFrame:
+    """Write rows under the shared folder and read them back, for jobs that use them several times."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_name(prefix: str, out: str) -> str:
     """A table name that belongs to one output folder, so runs never meet each other's tables."""
     return f"{prefix}_{zlib.crc32(out.encode()):08x}"

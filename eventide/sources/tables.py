@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,32 +14,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_schema(spark: SparkSession, data_dir: str, name: str) -> StructType:
-    return read_table(spark, data_dir, name).schema
+# Bytes per micro-batch when a table is read as a stream; bounds what a batch and a
+# ``foreachBatch`` writer hold, however large the landed table is.
+BYTES_PER_TRIGGER = 64 << 30
 
 
-# Files per micro-batch when a table is read as a stream; bounds each batch's size
-# (and what a ``foreachBatch`` writer holds) however large the landed table is.
-DEFAULT_FILES_PER_TRIGGER = 1000
+def stream_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files: those of a folder, or a single one.
 
-
-def stream_table(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Stream the files of one table with its declared schema.
-
-    A file stream needs a folder, so the table's folder is read with a glob that
-    matches the table's files only (a single file or a folder of part files).
+    A file stream needs a folder, so a single file is read from its own with a glob that matches nothing else.
     """
-    schema = table_schema(spark, data_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(data_dir, name)
-    from pathlib import PurePosixPath
-    p = PurePosixPath(path)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
     if is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", p.name).parquet(str(p.parent))
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one table."""
+    return stream_files(spark, table_path(data_dir, name), max_files_per_trigger)
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:

@@ -32,6 +32,13 @@ def pieces(batches: int) -> list[tuple[int, int]]:
     return found
 
 
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the last by ``order``. Partial results combine before the shuffle."""
+    rest = [c for c in rows.columns if c not in keys]
+    last = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("__last"))
+    return last.select(*keys, "__last.*").select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class ChangeTable:
     """One row per ``keys``: the one that is last by ``order``, by default the one written last."""
@@ -54,7 +61,7 @@ class ChangeTable:
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
         """The rows as they stand after the last batch, or before batch ``below``; None before the first."""
-        batches = self._written(spark) if below is None else below
+        batches = self.batches(spark) if below is None else below
         if not batches:
             return None
         held = pieces(batches)
@@ -65,11 +72,9 @@ class ChangeTable:
         return spark.read.parquet(*(f"{self.path}/{end}-{size}" for end, size in held))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in self.keys]
-        last = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest), F.struct(*self.order)).alias("__last"))
-        return last.select(*self.keys, "__last.*").select(*rows.columns)
+        return latest_rows(rows, self.keys, self.order)
 
-    def _written(self, spark: SparkSession) -> int:
+    def batches(self, spark: SparkSession) -> int:
         """How many batches have been written whole."""
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         fs = path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

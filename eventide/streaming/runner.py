@@ -47,10 +47,14 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
     return run_available(writer, checkpoint)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What batches wrote under ``path/batch=<id>``; no rows if there was none yet."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).drop("batch")
 

@@ -157,13 +157,28 @@ def test_tfidf_holdout_beats_majority(spark, data_root):
     assert tfidf["holdout"] >= shares["holdout"]
 
 
-@pytest.mark.xfail(reason="with 20 hashed features the fit lands one training row short of the majority share",
-                   strict=False)
-def test_naive_bayes_train_beats_majority(spark, data_root):
-    data_dir = f"{data_root}/sf0.01"
-    shares = _majority_shares(spark, data_dir)
-    nb = {r.split: r.accuracy for r in models.naive_bayes_sentiment(spark, data_dir).collect()}
-    assert nb["train"] >= shares["train"]
+def test_naive_bayes_follows_its_formula(spark, small):
+    stops = set(models._stop_words(spark, small))
+    rows = []
+    for r in models.eligible_training(spark, small).collect():
+        counts = np.zeros(20)
+        for token in re.split(r"[^a-z0-9_]+", r.content.lower()):
+            if token and token not in stops:
+                h = murmur3_32(token.encode())
+                counts[(h - (1 << 32) if h >= 1 << 31 else h) % 20] += 1
+        rows.append((r.split, int(r.positive), counts))
+    train = [(c, x) for split, c, x in rows if split == "train"]
+    scores = []
+    for label in (0, 1):
+        total = sum((x for c, x in train if c == label), np.zeros(20))
+        prior = (sum(c == label for c, _ in train) + 1) / (len(train) + 2)
+        scores.append((np.log(prior), np.log((total + 1) / (total.sum() + 20))))
+    want = {}
+    for split, label, x in rows:
+        guess = int(scores[1][0] + x @ scores[1][1] > scores[0][0] + x @ scores[0][1])
+        want.setdefault(split, []).append(guess == label)
+    got = {r.split: (r.n_rows, r.accuracy) for r in models.naive_bayes_sentiment(spark, small).collect()}
+    assert got == {split: (len(hits), pytest.approx(np.mean(hits))) for split, hits in want.items()}
 
 
 def test_saved_model_predicts_the_same(spark, small):
