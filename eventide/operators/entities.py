@@ -32,7 +32,8 @@ def find_terms(texts: DataFrame, keys: Sequence[str], text: str, terms: DataFram
     own = F.regexp_extract_all("term", F.lit(PIECE), 0)
     terms = terms.groupBy("term").agg(F.min("label").alias("label")).select(
         F.concat_ws(" ", F.get(own, 0), F.get(own, 1)).alias("head"), "term", "label").where("head != ''")
-    heads = texts.select(*keys, F.explode(_heads(F.regexp_extract_all(text, F.lit(PIECE), 0))).alias("head"))
+    pieces = texts.select(*keys, F.regexp_extract_all(text, F.lit(PIECE), 0).alias("__pieces"))
+    heads = pieces.select(*keys, F.explode(_heads(F.col("__pieces"))).alias("head"))
     likely = heads.join(terms, "head").groupBy(*keys).agg(F.collect_set(F.struct("term", "label")).alias("terms"))
 
     longest_first = F.array_sort(F.transform("terms", lambda t: F.struct((-F.length(t["term"])).alias("size"), t["term"].alias("term"))))
