@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.common import column_type, gather
-from eventide.llm.wordlookup import STEP, Answers, look_up
+from eventide.llm.wordlookup import BLOCK_BYTES, STEP, Answers, look_up
 from eventide.session import ship_code
 from eventide.sources.tables import read_table
 
@@ -53,17 +53,19 @@ class WordIds(Answers):
         return np.array(self.encoding.encode_ordinary(word.decode()), "<u4").tobytes()
 
 
-def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+           block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``id, n_tokens, ids`` for every row; ``ids`` holds little-endian unsigned 32-bit numbers.
 
     Each match of the split pattern is encoded by itself and special tokens are
     ordinary text. Null and empty texts have no tokens. Every input row gives one
-    output row, also where ids are null or repeated; other columns are ignored.
+    output row, also where ids are null or repeated; other columns are ignored. Tasks
+    hold ``block_bytes`` of text at a time.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
     return look_up(docs, id_col, text_col, split_pretokens, WordIds(ranks), partial(_ids, id_col=id_col),
-                   f"`{id_col}` {column_type(docs, id_col)}, n_tokens long, ids binary")
+                   f"`{id_col}` {column_type(docs, id_col)}, n_tokens long, ids binary", block_bytes=block_bytes)
 
 
 def split_pretokens(text: pa.StringArray) -> tuple[np.ndarray, pa.Array]:

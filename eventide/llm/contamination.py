@@ -5,14 +5,15 @@ first written as the item words they hold. Passages become TF-IDF vectors over t
 informative item words, and a randomised SVD, summed up by Spark over all passages,
 gives the latent space in which passages and items are compared by cosine. An item
 is found if its words stand in a passage in order: nearly all of them, or most of
-them together with the item's answer. Every passage that holds enough of the item's
-rarer words for that is checked, whatever its cosine.
+them together with the item's answer. In a passage that is close in the latent space,
+fewer of them are enough beside the answer, so reworded and reordered items are found.
+Every passage that holds enough of the item's rarer words is checked too, whatever its cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,14 @@ from eventide.sources.tables import read_table
 DIMENSIONS, SPARE = 96, 16
 #: Share of an item's words in order: by itself, and if the answer is there too.
 VERBATIM, PARAPHRASE, ANSWER = 0.8, 0.6, 0.75
+#: Cosine of a passage that is close to an item, and the share of words in order that it needs beside the answer.
+CLOSE, REWORDED = 0.75, 0.4
+#: Bytes of benchmark text that tasks hold at a time; a larger benchmark is searched for in parts.
+PART_BYTES = 64_000_000
 #: Words in more than this share of documents inform little; each item keeps its rarest ones all the same.
 COMMON, RAREST = 0.01, 8
-#: Documents an item word must be compared in at a time.
-DOCS = 500
+#: Documents compared at a time.
+DOCS = 200
 
 
 class Items:
@@ -195,6 +200,20 @@ def _candidates(codes: np.ndarray, starts: np.ndarray, items: Items) -> tuple[np
     return doc, starts[doc] + passage[lead] % width * items.reach[item], item
 
 
+def _close(codes: np.ndarray, starts: np.ndarray, items: Items) -> tuple[np.ndarray, ...]:
+    """Document, first word and item of each passage whose latent vector is close to the item's."""
+    found = []
+    for reach in np.unique(items.reach):
+        own = np.flatnonzero(items.reach == reach)
+        at, doc, begin, first, last = _passages(codes, starts, items.weight, int(reach))
+        latent = _vectors(items.basis, codes, at, first, last).astype(np.float32)
+        size = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        for i in range(0, len(latent), 4096):
+            passage, item = np.nonzero(latent[i:i + 4096] @ items.latent[own].T >= CLOSE * size[i:i + 4096])
+            found.append((doc[i + passage], begin[i + passage], own[item]))
+    return tuple(np.concatenate(parts) for parts in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
+
+
 def _places(item: np.ndarray) -> dict[int, int]:
     """By word, a bit for each of its places in the item."""
     places: dict[int, int] = {}
@@ -219,16 +238,19 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
     words, answers = ([(_places(own), len(own)) for own in texts] for texts in (items.words, items.answers))
     for part, codes, starts in _chunks(batches, 2):
         best: dict[tuple[int, int], tuple] = {}
-        for doc, begin, item in zip(*(found.tolist() for found in _candidates(codes, starts, items))):
+        by_words, by_cosine = _candidates(codes, starts, items), _close(codes, starts, items)
+        for doc, begin, item in {*zip(*(found.tolist() for found in by_words)), *zip(*(found.tolist() for found in by_cosine))}:
             passage = codes[begin:min(begin + 2 * items.reach[item], starts[doc + 1])]
             held = passage.tolist()
             share = _in_order(*words[item], held) / words[item][1]
-            if share < PARAPHRASE:
+            if share < REWORDED:
                 continue
             answer = _in_order(*answers[item], held) / max(answers[item][1], 1)
-            if share >= VERBATIM or answer >= ANSWER:
-                latent = items.basis[passage].sum(0, dtype=np.float64)
-                cosine = latent @ items.latent[item] / max(np.linalg.norm(latent), 1e-9)
+            if share < VERBATIM and answer < ANSWER:
+                continue
+            latent = items.basis[passage].sum(0, dtype=np.float64)
+            cosine = latent @ items.latent[item] / max(np.linalg.norm(latent), 1e-9)
+            if share >= PARAPHRASE or cosine >= CLOSE:
                 found = (share, answer, float(cosine), int(begin - starts[doc]))
                 best[doc, item] = max(best.get((doc, item), found), found)
         if best:
@@ -243,11 +265,19 @@ def _search(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, key, item_id, cosine, in_order, answer, start``: a row per document and item found in it.
 
-    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; items without a word are left out. It
-    is held by every task, and so must fit in memory; documents may be of any number. ``in_order`` and
-    ``answer`` are shares of the item's and its answer's words, ``start`` the first word of the passage and
-    ``key`` a hash of the text. Null texts hold nothing.
+    ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; items without a word are left out. Tasks
+    hold it, a large one in parts of ``PART_BYTES``. ``in_order`` and ``answer`` are shares of the item's and
+    its answer's words, ``start`` the first word of the passage and ``key`` a hash of the text. Null texts
+    hold nothing. Documents with equal id and text are found once each.
     """
+    parts = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    if parts > 1:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        return reduce(DataFrame.union, (_find(docs, benchmark.where(part == i), id_col, text_col) for i in range(parts)))
+    return _find(docs, benchmark, id_col, text_col)
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     ship_code(spark)
     columns = ["item_id", "text"] + ["answer"] * ("answer" in benchmark.columns)
@@ -275,9 +305,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for word, row in summed:
         product[word] = row
     # The items count as passages too, so their words are in the space even if no document has them.
-    matrix = np.stack([np.bincount(own, minlength=size) for own in items.words]) * items.weight
     random = _random(size, noise)
-    product += matrix.T @ (matrix @ random)
+    for own in items.words:
+        found, n = np.unique(own, return_counts=True)
+        vector = n * items.weight[found]
+        product[found] += np.outer(vector, vector @ random[found])
     values, turn = np.linalg.eigh(random.T @ product)
     good = values > values.max() * 1e-10
     basis, _, _ = np.linalg.svd(product @ (turn[:, good] / np.sqrt(values[good])), full_matrices=False)

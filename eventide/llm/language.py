@@ -36,8 +36,8 @@ SCRIPTS = [(0x0000, 1), (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0
            (0xD7B0, 0), (0xF900, 12), (0xFB00, 1), (0xFB1D, 5), (0xFB50, 6), (0xFE00, 0), (0xFF21, 1), (0xFF66, 11),
            (0xFFA0, 0), (0x20000, 12), (0x32000, 0)]
 N_SCRIPTS = 13
-#: Letters handled at a time.
-STEP = 2_000_000
+#: Letters handled at a time; bounds what a task holds beside its batch.
+STEP = 400_000
 
 
 @cache

@@ -29,9 +29,11 @@ from eventide.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|template|noscript|title|textarea|select|svg|iframe|object"
+#: What follows a tag's name. It ends before the next tag, so an unclosed one is read once.
+REST = r"""(?:[^<>"']++|"[^"]*"|'[^']*')*+"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
-    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S | re.I)
+    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b{REST}>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)({REST})>"""
+    r"|<(/?)([a-zA-Z][^\s/<>]*)([^<>]*)>|<[!?/][^<>]*>", re.S | re.I)
 ATTRIBUTES = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Kinds of blocks, by the number the trees see.
@@ -196,6 +198,10 @@ def _layout(draw: random.Random, pool: list[str]) -> list[tuple[str, bool]]:
            (f"<form>{words(1, 6)}<button>{words(1, 2)}</button></form>", False), (side("sidebar widget newsletter"), False)]
     tag = draw.choice(("article", "article", "article", "main", "section", 'div class="content"', 'div id="main"', 'div class="post"', "div"))
     body = [(f"<{tag}>", True), (f"<h1>{words(2, 12)}</h1>", True), *paragraphs(1, draw.choice((1, 2, 14)))]
+    if draw.random() < 0.15:
+        # A few words that say what the heading says.
+        heading = words(1, 3)
+        body[1:] = [(f"<h1>{heading}</h1>", True), (f"<p>{heading}</p>", True)]
     if draw.random() < 0.25:
         body.append((side("comments share tags related"), False))
     body.append((f"</{tag.split()[0]}>", True))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventide.llm.common import column_type, shuffle_partitions
 from eventide.session import ship_code
 
-#: Bytes of text in one block; bounds what a task holds at a time.
+#: Bytes of text in one block; bounds what a task holds at a time. Smaller blocks send more.
 BLOCK_BYTES = 16_000_000
 #: Of compression: positions make up most of what is sent.
 LEVEL = 6
@@ -60,8 +60,8 @@ class Answers:
 
 
 def look_up(rows: DataFrame, id_col: str, text_col: str, split: Callable, answers: Answers,
-            place: Callable, schema: str, counted_col: str | None = None) -> DataFrame:
-    """Answer all words of ``rows``.
+            place: Callable, schema: str, counted_col: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Answer all words of ``rows``, in blocks of up to ``block_bytes`` of text or one longer text.
 
     ``split(texts)`` gives each row's start and all words of a batch.
     ``place(ids, starts, codes, values, value_starts, value_sizes, totals, fresh)``
@@ -74,7 +74,7 @@ def look_up(rows: DataFrame, id_col: str, text_col: str, split: Callable, answer
     ship_code(spark)
     buckets = shuffle_partitions(spark)
     packed = rows.select(id_col, text_col, *([counted_col] if counted_col else [])).mapInArrow(
-        partial(_pack_blocks, split=split, buckets=buckets),
+        partial(_pack_blocks, split=split, buckets=buckets, block_bytes=block_bytes),
         f"block long, bucket int, ids array<{column_type(rows, id_col)}>, sizes binary, body binary, extra binary")
     owner = F.when(F.col("bucket") < 0, F.pmod(F.xxhash64("block"), F.lit(buckets)).cast("int")).otherwise(
         F.col("bucket"))
@@ -82,13 +82,13 @@ def look_up(rows: DataFrame, id_col: str, text_col: str, split: Callable, answer
     return answered.groupBy("block").applyInArrow(lambda table: _place(table, place), schema)
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch], split: Callable, buckets: int) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(batches: Iterator[pa.RecordBatch], split: Callable, buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         bytes_before = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64)])
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(bytes_before, bytes_before[first] + BLOCK_BYTES, "right")) - 1
+            last = int(np.searchsorted(bytes_before, bytes_before[first] + block_bytes, "right")) - 1
             part = batch.slice(first, max(last, first + 1) - first)
             starts, words = split(part.column(1))
             counted = part.column(2).to_numpy(zero_copy_only=False) if part.num_columns > 2 else None

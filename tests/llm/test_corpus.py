@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 from math import log10
 
@@ -168,6 +169,25 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == "" and len(got) == 5
 
 
+def test_short_articles_stay_whole_and_broken_tags_are_read_once():
+    trees = pages.fitted()
+    page = "<html><body><nav><ul><li><a>Home</a></li></ul></nav><div class='ad'>Buy this now.</div><article><h1>{0}</h1><p><b>{0}</b></article></body></html>"
+    for heading in ("Rain. Snow.", "One", "A short note"):
+        assert pages.main_text([page.format(heading)], trees) == [f"{heading}\n{heading}"]
+    for broken in ("<a ", "<a '", "<script ", "<!", "<a\"'"):
+        took = []
+        for n in (20_000, 200_000):
+            begin = time.process_time()
+            pages.parse(broken * n)
+            took.append(time.process_time() - begin)
+        assert took[1] < 40 * took[0] + 0.5
+
+
+def test_no_pages_give_no_texts(spark):
+    assert pages.extract(spark.createDataFrame([], "page_id long, html string"), ["page_id"]).count() == 0
+    assert lattice.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
 def test_benchmark_leaks(spark):
     items = [prose(n) + "." for n in (16, 30, 55)]
     words = items[1].split()
@@ -180,6 +200,23 @@ def test_benchmark_leaks(spark):
     assert contamination.drop_leaking(table(spark, texts), benchmark).count() == len(texts) - 3
 
 
+def test_reordered_items_are_found_by_cosine(spark):
+    *parts, answer = (prose(n) for n in (8, 8, 8, 11))
+    turned = " ".join(reversed(parts))
+    texts = [f"{prose(40)} {turned} {answer} {prose(40)}", f"{prose(40)} {turned} {prose(40)}"] + [prose(200) for _ in range(80)]
+    benchmark = spark.createDataFrame([(0, " ".join([*parts, answer]), answer)], "item_id long, text string, answer string")
+    got = contamination.find_leaks(table(spark, texts), benchmark).collect()
+    assert [r.id for r in got] == [0] and got[0].in_order < contamination.PARAPHRASE and got[0].cosine >= contamination.CLOSE
+
+
+def test_a_large_benchmark_is_searched_for_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "PART_BYTES", 300)
+    items = [prose(30) for _ in range(6)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = contamination.find_leaks(table(spark, [prose(50) + " " + item for item in items] + [None]), benchmark).collect()
+    assert {(r.id, r.item_id) for r in got} == {(i, i) for i in range(6)}
+
+
 def test_items_among_repeated_words_are_found(spark):
     items = [prose(17), "banner " + prose(16)]
     texts = [f"{'banner ' * 70}{items[0]}{' banner' * 70}"] + [prose(100) for _ in range(60)]
@@ -205,6 +242,25 @@ def test_scores_and_their_counts(spark):
     assert sum(again[i].score for i in range(13, len(texts), 4)) > sum(again[len(texts) + k].score for k in range(len(shuffled)))
 
 
+def test_attention_improves_held_out_scores(spark, monkeypatch):
+    """What a text is about shows only in words further back than the counts look."""
+    ranks = bpe.read_ranks(bpe.default_ranks_path())
+    names = [w[1:].decode() for w in sorted(ranks, key=ranks.get) if re.fullmatch(rb" [a-z]{4,}", w)][:24]
+    text = lambda: " ".join(f"of the {w}" for w in DRAW.choices(DRAW.choice((names[::2], names[1::2])), k=40))
+    encoding = tiktoken.Encoding("words", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    end = max(ranks.values()) + 1
+    rows = [(np.array([*encoding.encode_ordinary(" " + text()), end], "<u2").tobytes(),) for _ in range(700)]
+    model = scoring._fit(spark.createDataFrame(rows[:600], "subwords binary"), end)
+    held = pa.record_batch([pa.array([r[0] for r in rows[600:]])], ["subwords"])
+    shared = type("Shared", (), {"value": model})
+    score = lambda: np.mean(next(scoring._score(iter([held]), shared, end))["score"].to_numpy())
+    attended = score()
+    frequent = np.bincount(model.classes[model.number[np.frombuffer(b"".join(r[0] for r in rows[:600]), "<u2")]], minlength=32) + 1
+    frequent = np.log(frequent / frequent.sum()).astype(np.float32)
+    monkeypatch.setattr(scoring, "class_scores", lambda _, windows: np.tile(frequent, (len(windows), windows.shape[1] - scoring.CONTEXT, 1)))
+    assert attended > score() + 0.5
+
+
 def test_all_windows_are_trained_on():
     model = scoring.Model(np.ones(2000))
     model.weights = scoring.new_weights(scoring.TOKENS)
