@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -79,6 +81,14 @@ def split_words(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return kept[starts - starts[0]], flat if keep.all() else flat.filter(pa.array(keep))
 
 
+def parts_by_size(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose texts in ``column`` have about ``size`` bytes together, unless one has more."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(before // size)) + 1
+    for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(first, last - first)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The slices ``values[start:start+size]`` one after the other."""
     ends = np.cumsum(sizes)

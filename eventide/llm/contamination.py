@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import column_type, gather, save, split_words
+from eventide.llm.common import column_type, gather, parts_by_size, save, split_words
 from eventide.session import ship_code
 from eventide.sources.tables import read_table
 
@@ -35,8 +35,8 @@ CLOSE, REWORDED = 0.75, 0.4
 PART_BYTES = 64_000_000
 #: Words in more than this share of documents inform little; each item keeps its rarest ones all the same.
 COMMON, RAREST = 0.01, 8
-#: Documents compared at a time.
-DOCS = 200
+#: Words of documents compared at a time, unless one document has more.
+WORDS = 30_000
 
 
 class Items:
@@ -99,7 +99,7 @@ def _last_sentence(words: list[bytes]) -> list[bytes]:
 
 def _item_words(batches: Iterator[pa.RecordBatch], names) -> Iterator[pa.RecordBatch]:
     known = pa.array(names.value, pa.binary()).cast(pa.string())
-    for batch in batches:
+    for batch in (part for batch in batches for part in parts_by_size(batch, 2, 2_000_000)):
         starts, words = split_words(pc.ascii_lower(batch.column(2)))
         codes = pc.fill_null(pc.add(pc.index_in(words, value_set=known), 1), 0).to_numpy(zero_copy_only=False).astype("<u4")
         raw = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
@@ -139,8 +139,7 @@ def _passages(codes: np.ndarray, starts: np.ndarray, weight: np.ndarray, reach:
 
 def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for i in range(0, batch.num_rows, DOCS):
-            part = batch.slice(i, DOCS)
+        for part in parts_by_size(batch, column, 4 * WORDS):
             words = [np.frombuffer(w.as_buffer(), "<u4") for w in part.column(column)]
             yield part, np.concatenate(words).astype(np.int64), np.cumsum([0, *map(len, words)])
 

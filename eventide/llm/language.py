@@ -37,7 +37,7 @@ SCRIPTS = [(0x0000, 1), (0x0370, 2), (0x0400, 3), (0x0530, 4), (0x0590, 5), (0x0
            (0xFFA0, 0), (0x20000, 12), (0x32000, 0)]
 N_SCRIPTS = 13
 #: Letters handled at a time; bounds what a task holds beside its batch.
-STEP = 400_000
+STEP = 500_000
 
 
 @cache
@@ -141,7 +141,7 @@ def _identify(batches: Iterator[pa.RecordBatch], shared, id_col: str) -> Iterato
     model = shared.value
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("lang", pa.string())]))
     for batch in batches:
-        found = [row for _, texts in _slices(batch, 1) for row in label(texts, model)]
+        found = _label_all(batch.column(1), model)
         langs, scores, spans = zip(*found) if found else ((), (), ())
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                           pa.array(spans, spans_type)], [id_col, "lang_pred", "score", "spans"])
@@ -158,13 +158,24 @@ def keep_known(docs: DataFrame, model: LanguageModel, text_col: str = "text", la
 def _keep_known(batches: Iterator[pa.RecordBatch], shared, text_col: str, lang_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.schema.names
-        found = pa.array([lang for _, texts in _slices(batch, names.index(text_col)) for lang, *_ in label(texts, shared.value)],
-                         pa.string())
+        found = pa.array([lang for lang, *_ in _label_all(batch.column(names.index(text_col)), shared.value)], pa.string())
         filled = pc.coalesce(batch.column(lang_col), found)
         columns = [filled if name == lang_col else column for name, column in zip(names, batch.columns)]
         yield pa.RecordBatch.from_arrays(columns, names).filter(pc.not_equal(found, UNKNOWN))
 
 
+def _label_all(texts: pa.Array, model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
+    """:func:`label` for a column, texts of like length together, since the longest sets the steps of all."""
+    sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy()
+    order = np.argsort(sizes, kind="stable")
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes[order], dtype=np.int64) // STEP)) + 1
+    out: list = [None] * len(texts)
+    for own in np.split(order, cuts):
+        for i, found in zip(own.tolist(), label([texts[i].as_py() or "" for i in own.tolist()], model)):
+            out[i] = found
+    return out
+
+
 def label(texts: list[str], model: LanguageModel) -> list[tuple[str, float, list[dict]]]:
     """Language, score and spans of each text."""
     names, n = model.languages, len(model.languages)

@@ -201,7 +201,7 @@ def test_benchmark_leaks(spark):
 
 
 def test_reordered_items_are_found_by_cosine(spark):
-    *parts, answer = (prose(n) for n in (8, 8, 8, 11))
+    *parts, answer = (prose(n) for n in (9, 9, 9, 9))
     turned = " ".join(reversed(parts))
     texts = [f"{prose(40)} {turned} {answer} {prose(40)}", f"{prose(40)} {turned} {prose(40)}"] + [prose(200) for _ in range(80)]
     benchmark = spark.createDataFrame([(0, " ".join([*parts, answer]), answer)], "item_id long, text string, answer string")
