@@ -13,6 +13,9 @@ from eventide.llm import bpe, contamination, language, simhash, templates
 from eventide.llm.common import save
 from eventide.sources.tables import read_table
 
+#: Text a task encodes at a time.
+BLOCK_BYTES = 4_000_000
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language."""
@@ -39,7 +42,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text they decode to."""
     path = bpe.default_ranks_path()
-    return bpe.decode(bpe.encode(docs, path), path, to="text").withColumn("text", F.col("text").cast("string"))
+    # Written in between, so that no task needs a Python worker for each of the two at once.
+    ids = save(bpe.encode(docs, path, block_bytes=BLOCK_BYTES), "token-ids")
+    return bpe.decode(ids, path, to="text").withColumn("text", F.col("text").cast("string"))
 
 
 STAGES = [
