@@ -1,15 +1,14 @@
-"""Model building blocks: closed-form regression, k-means steps, thresholds, text features."""
+"""Model building blocks: closed-form regression, thresholds, text features."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StopWordsRemover, Tokenizer, Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventide.operators.relational import attach_row
+from eventide.session import land
 
 # ---------------------------------------------------------------- regression
 
@@ -39,57 +38,39 @@ def elastic_net_1d(df: DataFrame, x: str, y: str, reg: float, l1: float) -> Data
                       (1 - F.col("ssr") / F.col("sst")).alias("r2"))
 
 
-# ---------------------------------------------------------------- k-means
-
-
-def squared_distance(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), lambda acc, d: acc + d)
-
-
-def assign_nearest(points: DataFrame, vec: str, centres: DataFrame) -> DataFrame:
-    """Add ``centre``: index of the nearest centre (squared distance, ties to the lowest index).
-
-    ``centres`` is one row with ``centres array<array<double>>`` (k small), read
-    once as a scalar subquery and compared with every point in place.
-    """
-    with_c = attach_row(points, centres)
-    cand = F.transform("centres", lambda c, i: F.struct(squared_distance(c, F.col(vec)).alias("d"), i.alias("i")))
-    return with_c.withColumn("centre", F.array_min(cand)["i"]).drop("centres")
-
-
-def kmeans_update(assigned: DataFrame, vec: str, centres: DataFrame, k: int) -> DataFrame:
-    """New centres as element-wise means (a vector aggregate per centre); an empty one keeps its value."""
-    means = assigned.groupBy("centre").agg(
-        F.count(F.lit(1)).alias("n_points"),
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(vec)))).alias("mean"))
-    old = centres.select(F.posexplode("centres").alias("centre", "old"))
-    return (old.join(means, "centre", "left")
-            .select(F.col("centre").cast("int"), F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"),
-                    F.coalesce("mean", "old").alias("vector")))
+# ---------------------------------------------------------------- thresholds
 
 
-# ---------------------------------------------------------------- thresholds
+#: Blocks of neighbouring scores whose running counts are made in parallel.
+SCORE_BLOCKS = 64
 
 
-def threshold_report(df: DataFrame, label: str, score: str) -> DataFrame:
+def threshold_report(df: DataFrame, label: str, score: str, blocks: int = SCORE_BLOCKS) -> DataFrame:
     """Best-F1 threshold (predict 1 when score >= t, ties to the larger t), its accuracy, and AUC.
 
-    Rows are first counted per distinct score (positives, negatives), so the
-    ordered pass touches one row per distinct score, not one per input row.
+    Rows are first counted per distinct score. The scores are cut into ``blocks``
+    of about equal size; running counts are made inside each block and moved on
+    by the totals of the blocks above, so no task orders all scores.
     """
-    per = df.groupBy(F.col(score).alias("t")).agg(F.count_if(F.col(label) == 1).alias("p"),
-                                                  F.count_if(F.col(label) == 0).alias("q"))
-    desc = Window.orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    asc_before = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    tot = per.agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
-    c = attach_row(per, tot).select(
-        "t", "p", "q", "n_pos", "n_neg", F.sum("p").over(desc).alias("tp"), F.sum("q").over(desc).alias("fp"),
-        F.coalesce(F.sum("q").over(asc_before), F.lit(0)).alias("neg_below"))
+    per = land(df.groupBy(F.col(score).alias("t")).agg(F.count_if(F.col(label) == 1).alias("p"),
+                                                       F.count_if(F.col(label) == 0).alias("q")), "score-counts")
+    cuts = sorted(set(per.approxQuantile("t", [i / blocks for i in range(blocks)], 0.2 / blocks)))
+    block = F.size(F.filter(F.array(*map(F.lit, cuts)).cast("array<double>"), lambda cut: cut < F.col("t")))
+    per = per.withColumn("block", block)
+    above = Window.orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sums = per.groupBy("block").agg(F.sum("p").alias("p"), F.sum("q").alias("q")).select(
+        "block", *[F.coalesce(F.sum(c).over(above), F.lit(0)).alias(f"{c}_above") for c in "pq"])
+    inside = Window.partitionBy("block").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    totals = per.agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
+    running = per.select("*", F.sum("p").over(inside).alias("p_in"), F.sum("q").over(inside).alias("q_in")).join(sums, "block")
+    c = attach_row(running, totals).select(
+        "t", "p", "q", "n_pos", "n_neg", (F.col("p_in") + F.col("p_above")).alias("tp"), (F.col("q_in") + F.col("q_above")).alias("fp"))
     c = c.withColumn("f1", 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + (F.col("n_pos") - F.col("tp"))))
     c = c.withColumn("acc", (F.col("tp") + (F.col("n_neg") - F.col("fp"))) / (F.col("n_pos") + F.col("n_neg")))
     best = c.orderBy(F.col("f1").desc(), F.col("t").desc()).limit(1).select(
         F.col("t").alias("best_threshold"), F.col("f1").alias("best_f1"), F.col("acc").alias("accuracy"))
-    auc = c.agg((F.sum(F.col("p") * (F.col("neg_below") + 0.5 * F.col("q"))) / (F.first("n_pos") * F.first("n_neg"))).alias("auc"))
+    below = F.col("n_neg") - F.col("fp")
+    auc = c.agg((F.sum(F.col("p") * (below + 0.5 * F.col("q"))) / (F.first("n_pos") * F.first("n_neg"))).alias("auc"))
     return attach_row(best, auc)
 
 

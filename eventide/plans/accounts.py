@@ -13,22 +13,27 @@ from eventide.session import prepare, work_dir
 from eventide.sources.tables import read_table
 
 
-def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_accounts(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The account index: a loaded one from ``index_dir``, or else straight from the bulk files."""
     prepare(spark)
+    if index_dir:
+        return spark.read.parquet(f"{index_dir}/docs")
     return bulk_load(read_table(spark, data_dir, "bulk_lines"))
 
 
 def account_bulk_load(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
-    """Load the bulk files into the account index (Parquet) and return what it holds.
+    """Load the bulk files into a new account index (Parquet) and return what it holds.
 
-    The load's report (documents held, failed actions) is written beside it.
+    Documents lie in order of their ids, so that a lookup reads only the parts
+    that may hold them; the other account jobs take the same ``index_dir``. The
+    load's report (documents held, failed actions) is written beside the documents.
     """
     prepare(spark)
     out = index_dir or work_dir(spark, "account-index")
     lines = read_table(spark, data_dir, "bulk_lines")
     actions = bulk_actions(lines).persist()
-    bulk_load(lines, actions).write.mode("overwrite").parquet(f"{out}/docs")
-    bulk_report(lines, actions).write.mode("overwrite").json(f"{out}/report")
+    bulk_load(lines, actions).sort("doc_id").write.parquet(f"{out}/docs")
+    bulk_report(lines, actions).write.json(f"{out}/report")
     actions.unpersist()
     return spark.read.parquet(f"{out}/docs")
 
@@ -91,11 +96,10 @@ ACCOUNT_BULK_LOAD_SQL = f"WITH {ACCOUNTS_CTE}\nSELECT * FROM accounts"
 DEFAULT_IDS = ("0", "1", "7", "42", "250", "no-such-id", "7")
 
 
-def account_get(spark: SparkSession, data_dir: str, ids: Sequence[str] = DEFAULT_IDS) -> DataFrame:
+def account_get(spark: SparkSession, data_dir: str, ids: Sequence[str] = DEFAULT_IDS, index_dir: str | None = None) -> DataFrame:
     """Documents for the requested ids (exact text); absent ids give no row."""
-    acc = load_accounts(spark, data_dir)
-    wanted = spark.createDataFrame([(i,) for i in sorted(set(ids))], "doc_id string")
-    return acc.join(F.broadcast(wanted), "doc_id", "left_semi").select(
+    acc = load_accounts(spark, data_dir, index_dir)
+    return acc.where(F.col("doc_id").isin(sorted(set(ids)))).select(
         "doc_id", "account_number", "balance", "firstname", "lastname", "state")
 
 
@@ -104,9 +108,9 @@ SELECT doc_id, account_number, balance, firstname, lastname, state FROM accounts
 WHERE doc_id IN ('0', '1', '7', '42', '250', 'no-such-id')"""
 
 
-def account_search_sorted(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def account_search_sorted(spark: SparkSession, data_dir: str, size: int = 10, index_dir: str | None = None) -> DataFrame:
     """Match all, sort by account number (nulls last) then id, first page."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     order = [F.col("account_number").asc_nulls_last(), F.col("doc_id")]
     return top_ranked(acc, size, order).select("rank", "doc_id", "account_number", "balance")
 
@@ -117,9 +121,9 @@ SELECT CAST(row_number() OVER (ORDER BY account_number NULLS LAST, doc_id) AS IN
 FROM accounts ORDER BY account_number NULLS LAST, doc_id LIMIT 10"""
 
 
-def account_match_address(spark: SparkSession, data_dir: str, text: str = "court lane") -> DataFrame:
+def account_match_address(spark: SparkSession, data_dir: str, text: str = "court lane", index_dir: str | None = None) -> DataFrame:
     """Accounts whose address shares any analysed word with the query."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     return acc.where(S.match_any("address", text)).select("doc_id", "address")
 
 
@@ -128,9 +132,9 @@ SELECT doc_id, address FROM accounts
 WHERE list_has_any(regexp_extract_all(lower(address), '[\\p{{L}}\\p{{N}}]+'), ['court', 'lane'])"""
 
 
-def account_phrase_search(spark: SparkSession, data_dir: str, phrase: str = "Cöck Lane") -> DataFrame:
+def account_phrase_search(spark: SparkSession, data_dir: str, phrase: str = "Cöck Lane", index_dir: str | None = None) -> DataFrame:
     """Accounts whose address holds the phrase's words adjacent and in order."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     return acc.where(S.match_phrase("address", phrase)).select("doc_id", "address")
 
 
@@ -139,9 +143,9 @@ SELECT doc_id, address FROM accounts
 WHERE contains(' ' || array_to_string(regexp_extract_all(lower(address), '[\\p{{L}}\\p{{N}}]+'), ' ') || ' ', ' cöck lane ')"""
 
 
-def account_bool_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_bool_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Address must match 'lane', state must not be 'Zell', balance filtered to 20000..30000."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     cond = S.bool_query(must=[S.match_any("address", "lane")],
                         must_not=[F.col("state") == "Zell"],
                         filter=[S.in_range("balance", 20000, 30000)])
@@ -155,9 +159,9 @@ WHERE coalesce(list_contains(regexp_extract_all(lower(address), '[\\p{{L}}\\p{{N
   AND coalesce(balance BETWEEN 20000 AND 30000, false)"""
 
 
-def account_balance_range(spark: SparkSession, data_dir: str, gte: int = 20000, lte: int = 30000) -> DataFrame:
+def account_balance_range(spark: SparkSession, data_dir: str, gte: int = 20000, lte: int = 30000, index_dir: str | None = None) -> DataFrame:
     """Accounts with gte <= balance <= lte."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     return acc.where(S.in_range("balance", gte, lte)).select("doc_id", "balance")
 
 
@@ -170,9 +174,9 @@ def _state_buckets(acc: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("doc_count"), F.avg("balance").alias("avg_balance"))
 
 
-def account_state_terms(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def account_state_terms(spark: SparkSession, data_dir: str, size: int = 10, index_dir: str | None = None) -> DataFrame:
     """The most frequent states with their account counts."""
-    b = _state_buckets(load_accounts(spark, data_dir))
+    b = _state_buckets(load_accounts(spark, data_dir, index_dir))
     return top_ranked(b, size, [F.col("doc_count").desc(), F.col("state")]).select("rank", "state", "doc_count")
 
 
@@ -185,9 +189,9 @@ SELECT CAST(row_number() OVER (ORDER BY doc_count DESC, state) AS INTEGER) AS ra
 FROM b ORDER BY doc_count DESC, state LIMIT 10"""
 
 
-def account_state_avg_balance(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def account_state_avg_balance(spark: SparkSession, data_dir: str, size: int = 10, index_dir: str | None = None) -> DataFrame:
     """The most frequent states with account count and average balance."""
-    b = _state_buckets(load_accounts(spark, data_dir))
+    b = _state_buckets(load_accounts(spark, data_dir, index_dir))
     return top_ranked(b, size, [F.col("doc_count").desc(), F.col("state")]).select(
         "rank", "state", "doc_count", "avg_balance")
 
@@ -197,9 +201,9 @@ SELECT CAST(row_number() OVER (ORDER BY doc_count DESC, state) AS INTEGER) AS ra
 FROM b ORDER BY doc_count DESC, state LIMIT 10"""
 
 
-def account_top_states_by_balance(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+def account_top_states_by_balance(spark: SparkSession, data_dir: str, size: int = 10, index_dir: str | None = None) -> DataFrame:
     """States ranked by average balance (before the cut), buckets without balance last."""
-    b = _state_buckets(load_accounts(spark, data_dir))
+    b = _state_buckets(load_accounts(spark, data_dir, index_dir))
     return top_ranked(b, size, [F.col("avg_balance").desc_nulls_last(), F.col("state")]).select(
         "rank", "state", "avg_balance", "doc_count")
 
@@ -210,13 +214,13 @@ SELECT CAST(row_number() OVER (ORDER BY avg_balance DESC NULLS LAST, state) AS I
 FROM b ORDER BY avg_balance DESC NULLS LAST, state LIMIT 10"""
 
 
-def account_balance_convert(spark: SparkSession, data_dir: str, rate: float = 0.92, sign: str = "€") -> DataFrame:
+def account_balance_convert(spark: SparkSession, data_dir: str, rate: float = 0.92, sign: str = "€", index_dir: str | None = None) -> DataFrame:
     """Balance times one shared rate, rounded half away from zero, with a currency label.
 
     The rate is a literal that every task already holds (nothing to join); the
     types leave room for every digit of the product, which is rounded once.
     """
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
     exact = F.col("balance").cast("decimal(19,0)") * F.lit(repr(float(rate))).cast("decimal(18,12)")
     amount = F.round(exact, 2)
     return acc.select("doc_id", amount.cast("double").alias("amount"),
@@ -229,9 +233,9 @@ SELECT doc_id, CAST(round(CAST(balance AS DECIMAL(20,0)) * CAST('0.92' AS DECIMA
 FROM accounts"""
 
 
-def account_pii_mask(spark: SparkSession, data_dir: str, salt: str = "s4lt") -> DataFrame:
+def account_pii_mask(spark: SparkSession, data_dir: str, salt: str = "s4lt", index_dir: str | None = None) -> DataFrame:
     """Hash e-mail with a salt (SHA-256 hex), redact names to an initial, drop the address."""
-    acc = load_accounts(spark, data_dir)
+    acc = load_accounts(spark, data_dir, index_dir)
 
     def initial(c: str):
         return F.when(F.col(c).isNotNull(), F.concat(F.substring(c, 1, 1), F.lit("***")))

@@ -35,7 +35,8 @@ SCAN_TEXT_SQL = "SELECT line AS value FROM access_lines"
 
 def _accounts_csv(spark: SparkSession, data_dir: str) -> str:
     out = work_dir(spark, "accounts-csv")
-    bulk_load(read_table(spark, data_dir, "bulk_lines")).write.option("header", "true").option("escape", '"').csv(out)
+    bulk_load(read_table(spark, data_dir, "bulk_lines")).write.option("maxRecordsPerFile", LINES_PER_FILE) \
+        .option("header", "true").option("escape", '"').csv(out)
     return out
 
 
@@ -66,8 +67,8 @@ def scan_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training posts as ';'-separated CSV read back with the declared nine-column schema."""
     prepare(spark)
     out = work_dir(spark, "training-csv")
-    read_table(spark, data_dir, "training_posts").write.option("header", "true").option("sep", ";") \
-        .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+    read_table(spark, data_dir, "training_posts").write.option("maxRecordsPerFile", LINES_PER_FILE) \
+        .option("header", "true").option("sep", ";").option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
         .csv(out)
     return R.read_csv_declared(spark, out, TRAINING_SCHEMA, sep=";")
 
@@ -137,7 +138,8 @@ def stream_csv_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     out = work_dir(spark, "csv-stream")
     m = read_table(spark, data_dir, "container_metrics")
-    m.write.option("header", "true").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(f"{out}/in")
+    m.write.option("maxRecordsPerFile", LINES_PER_FILE).option("header", "true") \
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(f"{out}/in")
     schema = ", ".join(f"{n} {t}" for n, t in m.dtypes)
     s = R.stream_csv(spark, f"{out}/in", schema)
     append_files(s, f"{out}/rows", f"{out}/_checkpoint")

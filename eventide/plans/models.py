@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventide.functions.text import split_whitespace, word_tokens
 from eventide.operators import ml as M
+from eventide.operators.clusters import new_means, settled_centres, with_nearest
 from eventide.operators.posts import decode_posts, decode_tweets, term_set
 from eventide.operators.relational import sample_n
 from eventide.session import land, prepare, ship_code, table_name, work_dir
@@ -89,40 +89,31 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_step(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """One assignment-and-update step from the first ``k`` eligible vectors by id."""
+    ship_code(spark)
     pts = _points(spark, data_dir)
-    start = pts.orderBy("vec_id").limit(k)
-    centres = start.agg(F.transform(F.array_sort(F.collect_list(F.struct("vec_id", "vec"))), lambda s: s["vec"]).alias("centres"))
-    assigned = M.assign_nearest(pts, "vec", centres)
-    return M.kmeans_update(assigned, "vec", centres, k).select("centre", "n_points", "vector")
+    start = [r.vec for r in pts.orderBy("vec_id").limit(k).collect()]
+    if not start:
+        return spark.createDataFrame([], "centre int, n_points bigint, vector array<double>")
+    return new_means(pts, "vec", np.array(start))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 10, tol: float = 1e-4, seed: int = 7) -> DataFrame:
     """k-means from ``k`` sampled start centres until the summed squared centre movement is within ``tol``.
 
-    Each iteration is one distributed assign-and-average job over the cached
-    points; only the k centres return to the driver to test convergence. Vectors
-    with a component that isn't a finite number are left out.
+    Each pass is one distributed job over the cached points; only the k centres
+    return to the driver to test convergence. Vectors with a component that isn't
+    a finite number are left out.
     """
+    ship_code(spark)
     finite = F.forall("vec", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
-    pts = _points(spark, data_dir).where(finite).persist()
-    centre_rows = (sample_n(pts, k, seed, ["vec_id"]).orderBy("vec_id")
-                   .select(F.col("vec").alias("vector"), "vec_id"))
-    rows = centre_rows.collect()
-    old = [list(r["vector"]) for r in rows]
-    centres = spark.createDataFrame([(old,)], "centres array<array<double>>")
-    while old:
-        new_rows = M.kmeans_update(M.assign_nearest(pts, "vec", centres), "vec", centres, len(old)) \
-            .orderBy("centre").collect()
-        new = [list(r["vector"]) for r in new_rows]
-        moved = sum(sum((a - b) ** 2 for a, b in zip(u, v)) for u, v in zip(old, new))
-        if not math.isfinite(moved):
-            raise ValueError("centres are too far apart to compare")
-        old = new
-        centres = spark.createDataFrame([(old,)], "centres array<array<double>>")
-        if moved <= tol:
-            break
-    out = M.assign_nearest(pts, "vec", centres).select("vec_id", F.col("centre").cast("int").alias("cluster"))
-    return out
+    pts = _points(spark, data_dir).where(finite)
+    start = [r.vec for r in sample_n(pts, k, seed, ["vec_id"]).orderBy("vec_id").collect()]
+    if not start:
+        return spark.createDataFrame([], "vec_id bigint, cluster int")
+    cached = pts.persist()
+    centres = settled_centres(cached, "vec", start, tol)
+    cached.unpersist()
+    return with_nearest(pts, "vec", centres, "cluster")
 
 
 KMEANS_STEP_SQL = """
@@ -260,7 +251,7 @@ def sentiment_tfidf_train(spark: SparkSession, data_dir: str, model_dir: str | N
     rows = land(eligible_training(spark, data_dir).select("content", "positive", "split"), "training-rows")
     model = M.tfidf_logistic_pipeline().fit(rows.where(F.col("split") == "train"))
     path = model_dir or work_dir(spark, "tfidf-model")
-    model.write().overwrite().save(path)
+    model.save(path)
     loaded = PipelineModel.load(path)
     return _split_accuracy(loaded.transform(rows))
 
@@ -291,7 +282,7 @@ def sentiment_model_choice(spark: SparkSession, data_dir: str, model_dir: str |
     fitted = {name: pipeline.fit(train) for name, pipeline in pipelines.items()}
     results = {name: model.transform(held).agg(F.count("*"), M.accuracy(held, "positive")).first() for name, model in fitted.items()}
     best = max(results, key=lambda name: results[name][1] or 0.0)
-    fitted[best].write().overwrite().save(model_dir or work_dir(spark, "chosen-model"))
+    fitted[best].save(model_dir or work_dir(spark, "chosen-model"))
     return spark.createDataFrame([(name, n, accuracy, name == best) for name, (n, accuracy) in results.items()],
                                  "model string, n_rows bigint, accuracy double, chosen boolean")
 

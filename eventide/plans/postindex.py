@@ -94,8 +94,8 @@ def post_daily_index(spark: SparkSession, data_dir: str, ttl_days: int = 7, as_o
     routed = marked.where("__keep").select(
         F.concat(F.lit("posts-"), F.date_format("created_ts", "yyyy-MM-dd")).alias("index_name"), "id",
         F.col("created_ts").alias("created_at"), "content", "partition", "offset")
-    routed.write.mode("overwrite").partitionBy("index_name").parquet(f"{out}/indexes")
-    marked.where(~F.col("__keep")).agg(F.count(F.lit(1)).alias("n_dropped")).write.mode("overwrite").json(f"{out}/dropped")
+    routed.write.partitionBy("index_name").parquet(f"{out}/indexes")
+    marked.where(~F.col("__keep")).agg(F.count(F.lit(1)).alias("n_dropped")).write.json(f"{out}/dropped")
     back = spark.read.schema("id string, created_at timestamp, content string, partition int, offset bigint, "
                              "index_name string").parquet(f"{out}/indexes")
     return back.select("index_name", "id", "created_at", "content", "partition", "offset")

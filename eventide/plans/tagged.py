@@ -58,7 +58,7 @@ def tag_routing(spark: SparkSession, data_dir: str, rules=T.DEFAULT_ROUTES, out_
     prepare(spark)
     out = out_dir or work_dir(spark, "tag-routes")
     routed = T.route_by_tag(_records(spark, data_dir), rules)
-    routed.write.mode("overwrite").partitionBy("route").parquet(out)
+    routed.write.partitionBy("route").parquet(out)
     back = spark.read.schema("tag string, time timestamp, record string, route string").parquet(out)
     return back.select("tag", "time", "record", "route")
 

@@ -1,4 +1,8 @@
-"""File inputs: text, CSV (header, inferred or declared schema), JSON, LIBSVM, whole files, file streams."""
+"""File inputs: text, CSV (header, inferred or declared schema), JSON, LIBSVM, whole files, file streams.
+
+CSV fields may hold line breaks inside quotes, for which Spark reads each file in one
+task. Pass ``line_breaks=False`` for files without them, which lets it split large files.
+"""
 
 from __future__ import annotations
 
@@ -13,16 +17,16 @@ def read_text_lines(spark: SparkSession, path: str, min_partitions: int | None =
     return df
 
 
-def read_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """Column names from the header; every column a string."""
-    return spark.read.option("header", "true").option("sep", sep).option("multiLine", "true") \
+    return spark.read.option("header", "true").option("sep", sep).option("multiLine", line_breaks) \
         .option("escape", '"').csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", line_breaks: bool = True) -> DataFrame:
     """Column types inferred from the data (an extra pass over the files)."""
     return spark.read.option("header", "true").option("inferSchema", "true").option("sep", sep) \
-        .option("multiLine", "true").option("escape", '"').csv(path)
+        .option("multiLine", line_breaks).option("escape", '"').csv(path)
 
 
 def schema_report(df: DataFrame) -> DataFrame:
@@ -31,10 +35,11 @@ def schema_report(df: DataFrame) -> DataFrame:
                                            "position int, column string, type string")
 
 
-def read_csv_declared(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
+def read_csv_declared(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True,
+                      line_breaks: bool = True) -> DataFrame:
     """Columns bound by position to a declared schema; a header line is skipped, not used."""
     return spark.read.schema(schema).option("header", str(header).lower()).option("sep", sep) \
-        .option("multiLine", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
+        .option("multiLine", line_breaks).option("escape", '"').option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
@@ -65,11 +70,12 @@ def stream_text(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.text(path)
 
 
-def stream_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", fmt: str = "csv") -> DataFrame:
+def stream_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", fmt: str = "csv",
+               line_breaks: bool = True) -> DataFrame:
     """Stream of delimited files with a declared schema; ``fmt`` may also be ``orc`` or ``parquet``."""
     reader = spark.readStream.schema(schema)
     if fmt == "csv":
-        return reader.option("sep", sep).option("header", "true").option("multiLine", "true") \
+        return reader.option("sep", sep).option("header", "true").option("multiLine", line_breaks) \
             .option("escape", '"').csv(path)
     return reader.format(fmt).load(path)
 
