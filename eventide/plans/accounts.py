@@ -24,15 +24,16 @@ def load_accounts(spark: SparkSession, data_dir: str, index_dir: str | None = No
 def account_bulk_load(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Load the bulk files into a new account index (Parquet) and return what it holds.
 
-    Documents lie in order of their ids, so that a lookup reads only the parts
-    that may hold them; the other account jobs take the same ``index_dir``. The
+    Files are in order of ids and carry a Bloom filter of them, so a lookup reads only
+    the parts that may hold its ids; the other account jobs take the same ``index_dir``. The
     load's report (documents held, failed actions) is written beside the documents.
     """
     prepare(spark)
     out = index_dir or work_dir(spark, "account-index")
     lines = read_table(spark, data_dir, "bulk_lines")
     actions = bulk_actions(lines).persist()
-    bulk_load(lines, actions).sort("doc_id").write.parquet(f"{out}/docs")
+    bulk_load(lines, actions).sortWithinPartitions("doc_id").write.option(
+        "parquet.bloom.filter.enabled#doc_id", "true").parquet(f"{out}/docs")
     bulk_report(lines, actions).write.json(f"{out}/report")
     actions.unpersist()
     return spark.read.parquet(f"{out}/docs")
