@@ -11,14 +11,14 @@ from eventide.sources.tables import read_table, stream_table
 from eventide.streaming.arrivals import land_arrivals
 from eventide.streaming.changes import running_table
 from eventide.streaming.joins import click_after_join
-from eventide.streaming.runner import append_files, read_batches
+from eventide.streaming.runner import read_batches
 
 ARRIVAL = ["received_at", "value"]
 DELAY = "30 minutes"
 EVENT_SCHEMA = "event_kind string, event_ts timestamp, value bigint, user_id double, ad_id double, received_at timestamp"
 PAIR_SCHEMA = "imp_value bigint, click_value bigint, user_id double, ad_id double, imp_ts timestamp, click_ts timestamp"
-# Tasks that share the impressions of one user and ad.
-SPREAD = 8
+# Impressions or clicks of one user and ad that are joined at once.
+BLOCK = 2000
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,30 +42,31 @@ def kept_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return _sides(drop_late(_events(spark, data_dir), "event_ts", ARRIVAL, DELAY, by=["event_kind"])[0])
 
 
-OUT = ["imp_value", "click_value", "user_id", "ad_id", "imp_ts", "click_ts"]
-
-
 def ad_click_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Impression-click pairs of the same user and ad with the click more than 10 s later.
 
-    A first stream lands new rows and marks those that came late, impressions and
-    clicks each by their own order of arrival. What is kept feeds two streams that are
-    joined. All of them resume from their checkpoints, so rows that arrive between two
-    runs on one folder meet the earlier ones. With no upper time bound every pair is
-    emitted and all kept rows stay in the join's state.
+    A stream marks the rows that came late, impressions and clicks each by their own order of
+    arrival. Each batch then joins its kept rows with each other and with those kept before, and
+    writes the new pairs. The stream resumes from its checkpoint, so rows that arrive between two
+    runs on one folder meet the earlier ones; a retried batch rewrites its own pairs. With no
+    upper time bound every pair is emitted, and all kept rows are read again by later batches.
     """
     prepare(spark)
     out = out_dir or work_dir(spark, "ad-click-join")
-    land_arrivals(stream_table(spark, data_dir, "ad_events"), f"{out}/landed", "event_ts", ARRIVAL, DELAY, ["event_kind"])
-    schema = f"{EVENT_SCHEMA}, late boolean"
-    if not read_batches(spark, f"{out}/landed/rows", schema).head(1):
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    kept = lambda: spark.readStream.schema(schema).parquet(f"{out}/landed/rows").where(~F.col("late"))
-    pairs = click_after_join(_sides(kept())[0], _sides(kept())[1], gap_seconds=10, delay=None, spread=SPREAD).select(
-        "imp_value", "click_value", F.col("imp_user").alias("user_id"), F.col("imp_ad").alias("ad_id"),
-        "imp_ts", "click_ts")
-    append_files(pairs, f"{out}/pairs", f"{out}/_checkpoint")
-    return spark.read.schema(PAIR_SCHEMA).parquet(f"{out}/pairs").select(*OUT)
+    join = lambda imps, clicks: click_after_join(imps, clicks, gap_seconds=10, delay=None, block=BLOCK)
+
+    def pair(kept: DataFrame, batch_id: int) -> None:
+        imps, clicks = _sides(kept)
+        pairs = join(imps, clicks)
+        if batch_id:
+            landed = spark.read.schema(f"{EVENT_SCHEMA}, late boolean, batch bigint").parquet(f"{out}/landed/rows")
+            earlier_imps, earlier_clicks = _sides(landed.where((F.col("batch") < batch_id) & ~F.col("late")))
+            pairs = join(imps, clicks.unionByName(earlier_clicks)).unionByName(join(earlier_imps, clicks))
+        pairs.select("imp_value", "click_value", F.col("imp_user").alias("user_id"), F.col("imp_ad").alias("ad_id"),
+                     "imp_ts", "click_ts").write.mode("overwrite").parquet(f"{out}/pairs/batch={batch_id}")
+
+    land_arrivals(stream_table(spark, data_dir, "ad_events"), f"{out}/landed", "event_ts", ARRIVAL, DELAY, ["event_kind"], then=pair)
+    return read_batches(spark, f"{out}/pairs", PAIR_SCHEMA)
 
 
 LATE_CTE = """

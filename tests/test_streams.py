@@ -119,6 +119,22 @@ def test_stream_click_joins(spark):
     assert got == [10, 11]
 
 
+def test_pairs_of_a_busy_user_spread_over_tasks(spark):
+    from eventide.streaming.joins import click_after_join
+    t = dt.datetime(2024, 3, 1, 12, 0, 0)
+    at = lambda n: t + dt.timedelta(seconds=n)
+    imps = [(at(i), i, 7.0, 0.0) for i in range(300)] + [(t, 900, 8.0, -0.0), (t, 901, None, 0.0)]
+    clicks = [(at(3 * i), i, 7.0, 0.0) for i in range(100)] + [(at(60), 900, 8.0, 0.0), (at(60), 901, None, 0.0)]
+    columns = lambda side: f"{side}_ts timestamp, {side}_value long, {side}_user double, {side}_ad double"
+    joined = click_after_join(spark.createDataFrame(imps, columns("imp")), spark.createDataFrame(clicks, columns("click")),
+                              delay=None, block=20)
+    got = joined.select("imp_value", "click_value", F.spark_partition_id().alias("task")).collect()
+    want = [(i[1], c[1]) for i in imps for c in clicks if i[2] is not None and i[2:] == c[2:] and (c[0] - i[0]).total_seconds() > 10]
+    assert sorted((r.imp_value, r.click_value) for r in got) == sorted(want)
+    tasks = [r.task for r in got]
+    assert max(map(tasks.count, set(tasks))) < len(got) / 3
+
+
 def test_pieces_cover_all_batches_and_stay_few():
     for n in range(1, 1200):
         held = pieces(n)
