@@ -9,7 +9,7 @@ from eventide.functions.text import split_non_word, split_spaces
 from eventide.session import prepare, table_name, work_dir
 from eventide.sinks.topics import header_text, publish_stream, read_published, with_headers
 from eventide.sources.tables import stream_table
-from eventide.streaming.changes import running_table
+from eventide.streaming.changes import added_table, running_table
 from eventide.streaming.runner import finish, for_each_batch
 from eventide.streaming.windows import sliding_counts, trailing_counts
 
@@ -46,8 +46,8 @@ def word_trailing_count(spark: SparkSession, data_dir: str, out_dir: str | None
     """Every 10 seconds, the words that arrived in the last 30 seconds (right-closed)."""
     out = out_dir or work_dir(spark, "trailing")
     words = _line_stream(spark, data_dir).select("timestamp", F.explode(split_spaces("line")).alias("word"))
-    counts = trailing_counts(words, "timestamp", "word")
-    return running_table(counts, ["window_end", "word"], f"{out}/result", f"{out}/_checkpoint")
+    counts = lambda rows: trailing_counts(rows, "timestamp", "word")
+    return added_table(words, counts, ["window_end", "word"], f"{out}/result", f"{out}/_checkpoint")
 
 
 WORD_TRAILING_COUNT_SQL = f"""WITH {LINES_CTE},

@@ -4,12 +4,13 @@ A table is a folder of pieces. Piece ``<end>-<size>`` holds the latest version o
 row that changed in the ``size`` batches before batch ``end``. Every tenth batch merges
 the pieces of the last ten batches into one, every hundredth those of the last hundred,
 and so on. So a row is written again a few times only, whatever the table's size, and a
-reader meets at most nine pieces of each size.
+reader meets at most nine pieces of each size. Where columns are added up, a piece holds
+their sums over its batches instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -41,11 +42,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class ChangeTable:
-    """One row per ``keys``: the one that is last by ``order``, by default the one written last."""
+    """One row per ``keys``: the one that is last by ``order``, by default the one written last.
+
+    With ``added``, which names all other columns, it is the sum of the rows written instead.
+    """
 
     path: str
     keys: Sequence[str]
     order: Sequence[str] = ("batch",)
+    added: Sequence[str] = ()
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Add the rows that a batch changed, one for each key; a retried batch replaces its own piece.
@@ -56,7 +61,7 @@ class ChangeTable:
         rows = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
         merged = [p for p in pieces(batch_id) if p[0] > end - size]
         if merged:
-            rows = self._latest(rows.unionByName(self._read(changed.sparkSession, merged)))
+            rows = self._merged(rows.unionByName(self._read(changed.sparkSession, merged)))
         rows.write.mode("overwrite").parquet(f"{self.path}/{end}-{size}")
 
     def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
@@ -66,13 +71,16 @@ class ChangeTable:
             return None
         held = pieces(batches)
         rows = self._read(spark, held)
-        return (rows if len(held) == 1 else self._latest(rows)).drop("batch")
+        return (rows if len(held) == 1 else self._merged(rows)).drop("batch")
 
     def _read(self, spark: SparkSession, held: list[tuple[int, int]]) -> DataFrame:
         return spark.read.parquet(*(f"{self.path}/{end}-{size}" for end, size in held))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.keys, self.order)
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if not self.added:
+            return latest_rows(rows, self.keys, self.order)
+        sums = rows.groupBy(*self.keys).agg(F.max("batch").alias("batch"), *(F.sum(c).alias(c) for c in self.added))
+        return sums.select(*rows.columns)
 
     def batches(self, spark: SparkSession) -> int:
         """How many batches have been written whole."""
@@ -93,3 +101,17 @@ def running_table(result: DataFrame, keys: Sequence[str], path: str, checkpoint:
     for_each_batch(result, table.write, checkpoint, mode="update")
     found = table.read(result.sparkSession)
     return result.sparkSession.createDataFrame([], result.schema) if found is None else found.select(*result.columns)
+
+
+def added_table(rows: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], path: str,
+                checkpoint: str) -> DataFrame:
+    """Keep what ``count`` makes of a stream's rows, added up over all batches, as a table, and read it.
+
+    Each batch is counted on its own and its counts are added to the table's, so no task holds the
+    counts of earlier batches in memory, however many keys there are. All columns but ``keys`` are sums.
+    """
+    result = count(rows)
+    table = ChangeTable(path, keys, added=[c for c in result.columns if c not in keys])
+    for_each_batch(rows, lambda batch, batch_id: table.write(count(batch), batch_id), checkpoint)
+    found = table.read(rows.sparkSession)
+    return rows.sparkSession.createDataFrame([], result.schema) if found is None else found.select(*result.columns)

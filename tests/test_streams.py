@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from eventide.operators.lateness import drop_late
 from eventide.session import work_dir
-from eventide.streaming.changes import ChangeTable, pieces, running_table
+from eventide.streaming.changes import ChangeTable, added_table, pieces, running_table
 from eventide.streaming.runner import append_files, for_each_row
 from eventide.streaming.windows import sliding_counts, trailing_counts
 
@@ -155,3 +156,18 @@ def test_a_batch_writes_only_what_it_changed(spark):
             assert spark.read.parquet(f"{table.path}/13-1").count() == 3
     assert {r.k: r.v for r in table.read(spark).collect()} == want
     assert ChangeTable(work_dir(spark, "changes"), ["k"]).read(spark) is None
+
+
+def test_added_counts_keep_no_state(spark):
+    base = work_dir(spark, "added")
+    schema = "word string"
+    count = lambda rows: rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    want = {}
+    for batch in range(12):
+        words = ["a", "b", None, str(batch % 5)][batch % 3:]
+        for word in words:
+            want[word] = want.get(word, 0) + 1
+        _land(spark, f"{base}/in", [(w,) for w in words], schema)
+        got = added_table(spark.readStream.schema(schema).parquet(f"{base}/in"), count, ["word"], f"{base}/out", f"{base}/cp")
+    assert {r.word: r.n for r in got.collect()} == want
+    assert not os.path.exists(f"{base}/cp/state") or not os.listdir(f"{base}/cp/state")
