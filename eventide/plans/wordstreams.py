@@ -31,8 +31,8 @@ def word_sliding_count(spark: SparkSession, data_dir: str, size: str = "10 secon
     """Words per 10-second window sliding every 5 seconds, on record time."""
     out = out_dir or work_dir(spark, "sliding")
     words = _line_stream(spark, data_dir).select("timestamp", F.explode(split_spaces("line")).alias("word"))
-    counts = sliding_counts(words, "timestamp", "word", size, slide)
-    return running_table(counts, ["window_start", "window_end", "word"], f"{out}/result", f"{out}/_checkpoint").orderBy(
+    counts = lambda rows: sliding_counts(rows, "timestamp", "word", size, slide)
+    return added_table(words, counts, ["window_start", "window_end", "word"], f"{out}/result", f"{out}/_checkpoint").orderBy(
         "window_start", "word")
 
 
