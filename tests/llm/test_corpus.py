@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 
 import corpus_pipeline
-from eventide.llm import (bpe, contamination, language, lattice, pages, scoring, secrets, simhash, substrings,
+from eventide.llm import (attention, bpe, contamination, language, lattice, pages, scoring, secrets, simhash, substrings,
                           templates)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, key int, component_id string"
@@ -255,12 +255,30 @@ def test_attention_improves_held_out_scores(spark, monkeypatch):
     shared = type("Shared", (), {"value": model})
     score = lambda: np.mean(next(scoring._score(iter([held]), shared, end))["score"].to_numpy())
     attended = score()
-    frequent = np.bincount(model.classes[model.number[np.frombuffer(b"".join(r[0] for r in rows[:600]), "<u2")]], minlength=32) + 1
+    frequent = np.bincount(model.number[np.frombuffer(b"".join(r[0] for r in rows[:600]), "<u2")], minlength=scoring.TOKENS) + 1
     frequent = np.log(frequent / frequent.sum()).astype(np.float32)
-    monkeypatch.setattr(scoring, "class_scores", lambda _, windows: np.tile(frequent, (len(windows), windows.shape[1] - scoring.CONTEXT, 1)))
+    monkeypatch.setattr(scoring, "token_scores", lambda _, windows, after: frequent[after])
     assert attended > score() + 0.5
 
 
+def test_attention_tells_single_words_apart(spark):
+    """Only words further back say which of two vocabularies goes on; both are as frequent and follow the same words."""
+    ranks = bpe.read_ranks(bpe.default_ranks_path())
+    names = [w[1:].decode() for w in sorted(ranks, key=ranks.get) if re.fullmatch(rb" [a-z]{4,}", w)][:320]
+    text = lambda *choices: " ".join(f"of the {DRAW.choice(choices[i % len(choices)])}" for i in range(40))
+    halves = names[::2], names[1::2]
+    texts = [text(halves[i % 2]) for i in range(1000)] + [text(*halves) for _ in range(200)]
+    got = {r.doc_id: r.score for r in scoring.score_texts(table(spark, texts), lambda i: i < 800, bpe.default_ranks_path()).collect()}
+    assert np.mean([got[i] for i in range(800, 1000)]) > np.mean([got[i] for i in range(1000, 1200)]) + 1
+
+
+def test_attention_gives_every_token_a_probability():
+    weights = attention.new_weights(scoring.TOKENS)
+    windows = np.random.default_rng(5).integers(0, scoring.TOKENS, (1, attention.WINDOW))
+    each = [np.exp(attention.token_scores(weights, windows, np.full((1, 24), token))) for token in range(scoring.TOKENS)]
+    assert np.sum(each, 0) == pytest.approx(1, abs=1e-4)
+
+
 def test_all_windows_are_trained_on():
     model = scoring.Model(np.ones(2000))
     model.weights = scoring.new_weights(scoring.TOKENS)
