@@ -279,6 +279,39 @@ def test_attention_gives_every_token_a_probability():
     assert np.sum(each, 0) == pytest.approx(1, abs=1e-4)
 
 
+def test_slopes_lead_along_the_scores():
+    """A small move along the slopes changes the mean score as much as their length says, for each kind of weight."""
+    windows = np.random.default_rng(4).integers(0, 60, (16, attention.WINDOW + 1))
+    before, after = windows[:, :-1], windows[:, attention.CONTEXT + 1:]
+    weights = attention.new_weights(scoring.TOKENS)
+    trainer, at = attention.Trainer(weights, 0), 0
+    trainer.step(before, windows[:, 1:], attention.CONTEXT)
+    for name, old in weights.items():
+        slope = trainer.mean[at:at + old.size].reshape(old.shape)
+        at += old.size
+        length = np.linalg.norm(slope)
+        low, high = (attention.token_scores({**weights, name: old + move * slope / length}, before, after).mean(dtype=float)
+                     for move in (0.05, -0.05))
+        assert (high - low) / 0.1 == pytest.approx(length, rel=0.02), name
+
+
+def test_all_tokens_after_frequent_pairs_are_counted():
+    draw, end = np.random.default_rng(6), 1999
+    model = scoring.Model(np.arange(2000, 0, -1))
+    model.weigh(np.bincount(draw.integers(0, 9, 500) * scoring.TOKENS + draw.integers(0, 9, 500), minlength=scoring.PAIRS))
+    texts = [np.append(draw.integers(0, 12, n), end).astype("<u2") for n in (0, 1, 700, 40)]
+    batch = pa.record_batch([pa.array([t.tobytes() for t in texts])], ["subwords"])
+    found = next(scoring._counts_after_pairs(iter([batch, batch]), type("Shared", (), {"value": model}), end))
+    expected = Counter()
+    for text in texts:
+        tokens = model.number[[end, end, *text]].tolist()
+        for second, first, token in zip(tokens, tokens[1:], tokens[2:]):
+            row = int(model.lead[second * scoring.TOKENS + first])
+            if row < scoring.LEADS:
+                expected[row * scoring.TOKENS + token] += 2
+    assert dict(zip(found["item"].to_pylist(), found["n"].to_pylist())) == expected
+
+
 def test_all_windows_are_trained_on():
     model = scoring.Model(np.ones(2000))
     model.weights = scoring.new_weights(scoring.TOKENS)
